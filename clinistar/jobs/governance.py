@@ -57,3 +57,48 @@ def history_retention(spark: SparkSession, tables_dir: str, now: str = AS_OF + "
 def replay_encounter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The encounter table rebuilt from all its load batches in time order."""
     return as_of(table(spark, tables_dir, "encounter_history"), "encounter_id")
+
+
+# Reference SQL (DuckDB, over the stored tables as views).
+
+MASK_PATIENT_ID_SQL = """
+SELECT 'MASKED' AS patient_id, gender, dob, age, race, ethnicity, marital_status, multiple_births,
+       city, state, postal_code, coords, file_name
+FROM patient_dim
+"""
+
+AUDIT_HISTORY_SQL = """
+SELECT * FROM audit_log
+WHERE lower(trim(object_schema)) = 'dim' AND lower(trim(object_name)) = 'patient'
+"""
+
+PUBLISH_ROLE_EXTRACTS_SQL = """
+SELECT 'read_only_role' AS role, 'encounter_fact' AS table_name, (SELECT count(*) FROM encounter_fact) AS row_count
+UNION ALL SELECT 'read_only_role', 'condition_fact', (SELECT count(*) FROM condition_fact)
+UNION ALL SELECT 'read_only_role', 'immunization_fact', (SELECT count(*) FROM immunization_fact)
+UNION ALL SELECT 'read_only_role', 'observation_fact', (SELECT count(*) FROM observation_fact)
+UNION ALL SELECT 'read_only_role', 'procedure_fact', (SELECT count(*) FROM procedure_fact)
+UNION ALL SELECT 'read_only_role', 'diagnostic_fact', (SELECT count(*) FROM diagnostic_fact)
+UNION ALL SELECT 'doctor_role', 'patient_dim', (SELECT count(*) FROM patient_dim)
+UNION ALL SELECT 'data_scientist_role', 'encounter_fact', (SELECT count(*) FROM encounter_fact)
+"""
+
+ENCOUNTER_AS_OF_SQL = """
+SELECT DISTINCT * FROM encounter_history WHERE loaded_at <= TIMESTAMP '2023-07-01 00:00:00'
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY encounter_id)
+"""
+
+REPLAY_ENCOUNTER_HISTORY_SQL = """
+SELECT DISTINCT * FROM encounter_history
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY encounter_id)
+"""
+
+HISTORY_RETENTION_SQL = """
+WITH versions AS (
+  SELECT encounter_id, loaded_at,
+         lead(loaded_at) OVER (PARTITION BY encounter_id ORDER BY loaded_at) AS superseded_at
+  FROM (SELECT DISTINCT encounter_id, loaded_at FROM encounter_history))
+SELECT h.* FROM encounter_history h
+JOIN versions v ON v.encounter_id = h.encounter_id AND v.loaded_at = h.loaded_at
+WHERE v.superseded_at IS NULL OR v.superseded_at >= TIMESTAMP '2023-01-01 00:00:00'
+"""

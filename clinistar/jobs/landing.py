@@ -36,3 +36,21 @@ def ingest_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new or changed landed files into the raw layer; return what loaded."""
     wh = warehouse_for(spark, tables_dir)
     return ingest(table(spark, tables_dir, "landed_files"), raw_layer(spark, tables_dir, wh), wh)
+
+
+# Reference SQL (DuckDB, over the stored tables as views).
+
+LIST_LANDED_FILES_SQL = """
+SELECT DISTINCT path, length, modified_at FROM landed_files
+WHERE starts_with(path, 'landing/')
+QUALIFY modified_at = max(modified_at) OVER (PARTITION BY path)
+"""
+
+NEW_LANDED_FILES_SQL = """
+WITH cur AS (
+  SELECT DISTINCT path, md5(content) AS file_hash, length, modified_at FROM landed_files
+  QUALIFY modified_at = max(modified_at) OVER (PARTITION BY path))
+SELECT * FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM raw_bundles r
+                  WHERE r.stg_file_name = cur.path AND r.stg_file_hash = cur.file_hash)
+"""

@@ -47,3 +47,14 @@ def raw_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
                        "resource_type", F.size("entry").cast("int").alias("entry_count"))
             .orderBy("stg_file_name", "stg_file_row", "stg_ts", "stg_file_hash")
             .limit(n))
+
+
+# Reference SQL (DuckDB, over the stored tables as views).
+
+RAW_BUNDLE_COUNT_SQL = "SELECT count(*) AS bundle_count FROM raw_bundles"
+
+RAW_PREVIEW_SQL = """
+SELECT stg_file_name, stg_file_row, stg_file_hash, stg_ts, type, resource_type,
+       len(entry)::INT AS entry_count
+FROM raw_bundles ORDER BY stg_file_name, stg_file_row, stg_ts, stg_file_hash LIMIT 10
+"""

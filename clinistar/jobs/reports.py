@@ -117,3 +117,106 @@ def encounter_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int
                               history_months: int = 36) -> DataFrame:
     """Forecast monthly encounters per encounter type for the next months."""
     return forecast_volumes(table(spark, tables_dir, "encounter_fact"), horizon, history_months)
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# report jobs return; the tests compare each job with it.
+
+PATIENT_DEMOGRAPHICS_SQL = """
+SELECT gender, age, city, state, count(patient_id) AS patient_count
+FROM patient_dim GROUP BY gender, age, city, state ORDER BY patient_count DESC
+"""
+
+ENCOUNTER_DURATION_SQL = """
+SELECT status, avg(duration) AS avg_duration_sec, avg(duration) / 60.0 AS avg_duration_min
+FROM encounter_fact GROUP BY status
+"""
+
+COMMON_CONDITIONS_SQL = """
+SELECT type AS condition_type, count(condition_id) AS condition_count
+FROM condition_fact GROUP BY type ORDER BY condition_count DESC
+"""
+
+VACCINES_NOT_GIVEN_SQL = """
+SELECT type AS vaccine_type, count(*) AS total_vaccines,
+       count(*) FILTER (WHERE not_given_vaccine) AS not_given_count,
+       ((count(*) FILTER (WHERE not_given_vaccine) * 20000 + count(*)) // (2 * count(*))) / 100.0
+           AS not_given_percent
+FROM immunization_fact GROUP BY type
+"""
+
+PATIENT_SUMMARY_SQL = """
+WITH people AS (SELECT DISTINCT patient_id, age, gender FROM patient_dim),
+e AS (SELECT patient_id, count(DISTINCT encounter_id) n FROM encounter_fact GROUP BY 1),
+c AS (SELECT patient_id, count(DISTINCT condition_id) n FROM condition_fact GROUP BY 1),
+i AS (SELECT patient_id, count(DISTINCT immunization_id) n FROM immunization_fact GROUP BY 1),
+o AS (SELECT patient_id, count(DISTINCT observation_id) n FROM observation_fact GROUP BY 1),
+d AS (SELECT patient_id, count(DISTINCT diagnostic_id) n FROM diagnostic_fact GROUP BY 1)
+SELECT p.patient_id, p.age, p.gender,
+       coalesce(e.n, 0)::BIGINT AS total_encounters, coalesce(c.n, 0)::BIGINT AS total_conditions,
+       coalesce(i.n, 0)::BIGINT AS total_immunizations, coalesce(o.n, 0)::BIGINT AS total_observations,
+       coalesce(d.n, 0)::BIGINT AS total_diagnostics
+FROM people p
+LEFT JOIN e ON e.patient_id = p.patient_id LEFT JOIN c ON c.patient_id = p.patient_id
+LEFT JOIN i ON i.patient_id = p.patient_id LEFT JOIN o ON o.patient_id = p.patient_id
+LEFT JOIN d ON d.patient_id = p.patient_id
+ORDER BY total_encounters DESC
+"""
+
+ENCOUNTERS_BY_MONTH_SQL = """
+SELECT patient_id, strftime(start_date, '%Y-%m') AS month, count(*) AS encounter_count
+FROM encounter_fact GROUP BY 1, 2
+"""
+
+
+def _demographic_sql(column: str, where: str, cohort: str = "") -> str:
+    """Plain left-join form of the demographic report, counting distinct ids."""
+    kept = f"""
+    kept AS (
+      SELECT CAST(p.{column} AS VARCHAR) AS demographic, c.type AS ct, c.condition_id AS cid,
+             pr.type AS pt, pr.procedure_id AS pid, d.type AS dt, d.diagnostic_id AS did
+      FROM patient_dim p
+      LEFT JOIN {cohort or 'condition_fact'} c ON c.patient_id = p.patient_id
+      LEFT JOIN procedure_fact pr ON pr.patient_id = p.patient_id
+      LEFT JOIN diagnostic_fact d ON d.patient_id = p.patient_id
+      {where})"""
+    def top(t, i, out):
+        return f"""
+    {out} AS (
+      SELECT demographic, to_json(list(t ORDER BY n DESC, t ASC))::VARCHAR AS {out} FROM (
+        SELECT demographic, {t} AS t, count(DISTINCT {i}) AS n,
+               row_number() OVER (PARTITION BY demographic ORDER BY count(DISTINCT {i}) DESC, {t}) AS rk
+        FROM kept WHERE {t} IS NOT NULL AND {i} IS NOT NULL GROUP BY demographic, {t})
+      WHERE rk <= 3 GROUP BY demographic)"""
+    return f"""
+    WITH {kept},
+    groups AS (SELECT DISTINCT demographic FROM kept),{top('ct', 'cid', 'common_conditions')},
+    {top('pt', 'pid', 'common_procedures')},{top('dt', 'did', 'common_diagnoses')}
+    SELECT g.demographic, coalesce(c.common_conditions, '[]') AS common_conditions,
+           coalesce(p.common_procedures, '[]') AS common_procedures,
+           coalesce(d.common_diagnoses, '[]') AS common_diagnoses
+    FROM groups g
+    LEFT JOIN common_conditions c ON c.demographic IS NOT DISTINCT FROM g.demographic
+    LEFT JOIN common_procedures p ON p.demographic IS NOT DISTINCT FROM g.demographic
+    LEFT JOIN common_diagnoses d ON d.demographic IS NOT DISTINCT FROM g.demographic
+    """
+
+
+DEMOGRAPHIC_TOP_SQL = _demographic_sql("gender", "")
+
+DEMOGRAPHIC_TOP_BY_CONDITION_SQL = _demographic_sql(
+    "city", "WHERE c.patient_id IS NOT NULL",
+    cohort="(SELECT * FROM condition_fact WHERE type = 'Asthma')")
+
+DEMOGRAPHIC_TOP_BY_DATES_SQL = _demographic_sql(
+    "state", "WHERE coalesce(c.onset_date, pr.date_performed, d.date_effective) "
+             "BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2019-12-31 00:00:00'")
+
+ANALYTICS_REFRESH_SQL = f"""
+SELECT 'patient_demographics' AS report_name, (SELECT count(*) FROM ({PATIENT_DEMOGRAPHICS_SQL})) AS row_count
+UNION ALL SELECT 'encounter_duration', (SELECT count(*) FROM ({ENCOUNTER_DURATION_SQL}))
+UNION ALL SELECT 'common_conditions', (SELECT count(*) FROM ({COMMON_CONDITIONS_SQL}))
+UNION ALL SELECT 'vaccines_not_given', (SELECT count(*) FROM ({VACCINES_NOT_GIVEN_SQL}))
+UNION ALL SELECT 'patient_summary', (SELECT count(*) FROM ({PATIENT_SUMMARY_SQL}))
+UNION ALL SELECT 'encounters_by_month', (SELECT count(*) FROM ({ENCOUNTERS_BY_MONTH_SQL}))
+"""

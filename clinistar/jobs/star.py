@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinistar.jobs.common import AS_OF, STORED_TARGETS, raw_layer, stored_targets, table, warehouse_for
 from clinistar.plans.ingest import ingest
 from clinistar.plans.loads import load_single, load_star, write_rejects
-from clinistar.plans.star import SPECS, load_counts, patient_rejects
+from clinistar.plans.star import SPECS, patient_rejects
 from clinistar.operators.entries import PROVENANCE, typed_entries
 
 
@@ -86,12 +86,13 @@ def audited_encounter_load(spark: SparkSession, tables_dir: str, user: str = "et
     wh = warehouse_for(spark, tables_dir)
     spec = SPECS["fact.encounter"]
     target = table(spark, tables_dir, "encounter_fact")
-    path, source = load_single(spark, table(spark, tables_dir, "raw_bundles"), spec, target, wh)
-    record = (load_counts(spec, source, target)
-              .select(F.lit(user).alias("user_id"), F.lit(AUDIT_ACTION).alias("action"),
-                      F.lit(at).cast("timestamp_ntz").alias("timestamp"),
-                      F.lit("fact").alias("object_schema"), F.lit("encounter").alias("object_name"),
-                      "rows_inserted", "rows_updated"))
+    path, counts = load_single(spark, table(spark, tables_dir, "raw_bundles"), spec, target, wh)
+    record = spark.createDataFrame(
+        [(user, AUDIT_ACTION, counts["rows_inserted"], counts["rows_updated"])],
+        "user_id string, action string, rows_inserted bigint, rows_updated bigint"
+    ).select("user_id", "action", F.lit(at).cast("timestamp_ntz").alias("timestamp"),
+             F.lit("fact").alias("object_schema"), F.lit("encounter").alias("object_name"),
+             "rows_inserted", "rows_updated")
     batch = f"{wh.path(AUDIT_LOG)}/load={path.rsplit('/', 1)[-1]}"
     record.write.mode("errorifexists").parquet(batch)
     return spark.read.parquet(batch)

@@ -8,7 +8,7 @@ it is one shuffle on the key and needs no row-level update support.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,44 @@ def upsert_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return (src.join(tgt, key, "left")
             .agg(F.count_if(F.col("_hit").isNull()).alias("rows_inserted"),
                  F.count_if(F.col("_hit")).alias("rows_updated")))
+
+
+def observed_upsert(target: DataFrame, source: DataFrame, key: str, evolve: bool = False,
+                    target_is_empty: bool = False):
+    """:func:`upsert` that also measures itself while it is written.
+
+    Returns ``(result, observation)``; once an action (the write) has run,
+    ``observation.get`` holds ``rows_total``, ``rows_inserted`` (distinct
+    source keys absent from the target) and ``rows_updated`` (present). The
+    metrics are gathered in the writing stage itself, so no extra pass or job
+    is needed, and a retried task is counted once.
+    """
+    source = source.where(F.col(key).isNotNull())
+    if target_is_empty:
+        flagged = source.withColumn("_matched", F.lit(None).cast("boolean"))
+        if evolve:
+            combined = flagged.withColumn("_from_source", F.lit(True))
+        else:
+            cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+            combined = flagged.select(*cast, "_matched", F.lit(True).alias("_from_source"))
+    else:
+        known = (target.where(F.col(key).isNotNull()).select(key).distinct()
+                 .withColumn("_matched", F.lit(True)))
+        flagged = source.join(known, key, "left")
+        kept = (target.join(source.select(key), on=key, how="left_anti")
+                .withColumn("_matched", F.lit(None).cast("boolean")))
+        if evolve:
+            combined = (kept.withColumn("_from_source", F.lit(False))
+                        .unionByName(flagged.withColumn("_from_source", F.lit(True)),
+                                     allowMissingColumns=True))
+        else:
+            cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+            combined = (kept.withColumn("_from_source", F.lit(False))
+                        .unionByName(flagged.select(*cast, "_matched", F.lit(True).alias("_from_source"))))
+    obs = Observation()
+    measured = combined.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows_total"),
+        F.count_if(F.col("_from_source") & F.col("_matched").isNull()).alias("rows_inserted"),
+        F.count_if(F.col("_from_source") & F.col("_matched")).alias("rows_updated"))
+    return measured.drop("_matched", "_from_source"), obs

@@ -9,6 +9,8 @@ published; the summary reports inserted, updated and total rows per table.
 
 from __future__ import annotations
 
+import logging
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 from clinistar.operators.entries import PROVENANCE, typed_entries
 from clinistar.plans.resources import RESOURCE_TYPES
 from clinistar.plans.star import (
-    STAR_TABLES, TableSpec, empty_table, extract, latest_source, load_table,
+    STAR_TABLES, TableSpec, extract, latest_source, measured_load,
     patient_rejects,
 )
 from clinistar.session import scratch_dir
 from clinistar.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = "table_name string, rows_inserted bigint, rows_updated bigint, rows_total bigint"
 REJECTS_TABLE = "raw.rejects"
 REJECTS_SCHEMA = ("stg_file_name string, stg_file_row int, stg_file_hash string, "
@@ -37,23 +41,20 @@ def _parallel(fn, items):
         return list(pool.map(fn, items))
 
 
-def _target(spark: SparkSession, table: TableSpec, targets: dict[str, DataFrame | None]) -> DataFrame:
-    given = targets.get(table.name)
-    return given if given is not None else empty_table(spark, table)
-
-
 def load_single(spark: SparkSession, raw: DataFrame, table: TableSpec, target: DataFrame | None,
                 warehouse: Warehouse, as_of=None, evolve_columns: list[str] | None = None,
-                publish: bool = True) -> tuple[str, DataFrame]:
-    """Upsert one star table from raw bundles; return (new folder, source)."""
+                publish: bool = True) -> tuple[str, dict]:
+    """Upsert one star table from raw bundles and publish it.
+
+    Returns the new folder and the load's counts (rows_total, rows_inserted,
+    rows_updated), measured while writing."""
     view = extract(raw, table.resource, as_of)
     source = latest_source(view, table.resource)
-    target = target if target is not None else empty_table(spark, table)
-    result = load_table(table, source, target, evolve_columns)
+    result, observed = measured_load(table, source, target, evolve_columns)
     path = warehouse.write_version(result, table.name)
     if publish:
-        warehouse.publish({table.name: path}, {table.name: table.comment})
-    return path, source
+        warehouse.publish({table.name: path}, {table.name: table.comment}, {table.name: result.schema})
+    return path, dict(observed.get)
 
 
 def write_rejects(rejects: DataFrame, warehouse: Warehouse) -> None:
@@ -82,14 +83,21 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
     tables to upsert into; missing ones start empty. Returns one row per table:
     table_name, rows_inserted, rows_updated, rows_total.
     """
+    started = time.monotonic()
+
+    def phase(name):
+        log.info("load_star %s done after %.2fs", name, time.monotonic() - started)
+
     stage = scratch_dir(spark)
     wanted = list(RESOURCE_TYPES.values())
     (typed_entries(raw, keep=PROVENANCE + ["stg_file_hash"])
      .where(F.col("resource_type").isin(*wanted))
      .write.partitionBy("resource_type").parquet(f"{stage}/entries"))
     staged = spark.read.parquet(f"{stage}/entries")
+    phase("entries staged")
 
     write_rejects(patient_rejects(staged), warehouse)
+    phase("rejects")
 
     def stage_latest(resource: str) -> tuple[str, str]:
         path = f"{stage}/latest/{resource}"
@@ -98,31 +106,22 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
 
     latest = dict(_parallel(stage_latest, list(RESOURCE_TYPES)))
     sources = {r: spark.read.parquet(p) for r, p in latest.items()}
+    phase("latest versions staged")
 
     # Patients first, then event dimensions, then facts (the order of STAR_TABLES).
-    def write(table: TableSpec) -> tuple[str, str]:
-        result = load_table(table, sources[table.resource], _target(spark, table, targets))
-        return table.name, warehouse.write_version(result, table.name)
-
-    versions = dict(_parallel(write, list(STAR_TABLES)))
-
-    changes = totals = None
-    for table in STAR_TABLES:
-        target = _target(spark, table, targets)
-        src = sources[table.resource].select(table.key).where(F.col(table.key).isNotNull()).distinct()
-        tgt = target.select(table.key).where(F.col(table.key).isNotNull()).distinct().withColumn("_hit", F.lit(1))
-        change = (src.join(tgt, table.key, "left")
-                  .agg(F.count_if(F.col("_hit").isNull()).alias("rows_inserted"),
-                       F.count_if(F.col("_hit").isNotNull()).alias("rows_updated"))
-                  .withColumn("table_name", F.lit(table.name)))
-        total = (spark.read.parquet(versions[table.name]).agg(F.count("*").alias("rows_total"))
-                 .withColumn("table_name", F.lit(table.name)))
-        changes = change if changes is None else changes.unionByName(change)
-        totals = total if totals is None else totals.unionByName(total)
-    # 18 rows each: small, bounded results.
-    inserted = {r["table_name"]: (r["rows_inserted"], r["rows_updated"]) for r in changes.collect()}
-    rows = {r["table_name"]: r["rows_total"] for r in totals.collect()}
-    summary = [(t.name, *inserted[t.name], rows[t.name]) for t in STAR_TABLES]
-
-    warehouse.publish(versions, {t.name: t.comment for t in STAR_TABLES})
+    # Each write also measures its inserted, updated and total rows.
+    def write(table: TableSpec) -> tuple[str, tuple[str, dict, object]]:
+        result, observed = measured_load(table, sources[table.resource], targets.get(table.name))
+        path = warehouse.write_version(result, table.name)
+        return table.name, (path, dict(observed.get), result.schema)
+
+    written = dict(_parallel(write, list(STAR_TABLES)))
+    versions = {name: w[0] for name, w in written.items()}
+    schemas = {name: w[2] for name, w in written.items()}
+    summary = [(t.name, written[t.name][1]["rows_inserted"], written[t.name][1]["rows_updated"],
+                written[t.name][1]["rows_total"]) for t in STAR_TABLES]
+    phase("tables written")
+
+    warehouse.publish(versions, {t.name: t.comment for t in STAR_TABLES}, schemas)
+    phase("published")
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

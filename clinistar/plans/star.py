@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from clinistar.operators.entries import ENTRY_ORDER, typed_entries
-from clinistar.operators.upsert import latest_per_key, upsert, upsert_counts
+from clinistar.operators.upsert import latest_per_key, observed_upsert, upsert, upsert_counts
 from clinistar.plans.resources import EXTRACTORS, RESOURCE_TYPES
 
 
@@ -173,15 +173,20 @@ def empty_table(spark: SparkSession, table: TableSpec) -> DataFrame:
     return spark.createDataFrame([], table.schema)
 
 
-def conform(df: DataFrame, table: TableSpec, stored: bool = False) -> DataFrame:
-    """Cast and name columns to the stored schema, with column descriptions.
+def conformed_columns(table: TableSpec, stored: bool = False) -> list:
+    """Columns cast and named to the stored schema, with their descriptions.
 
-    ``df`` holds extractor columns, or stored columns when ``stored``."""
+    They read extractor columns, or stored columns when ``stored``."""
     out = []
     for c in table.columns:
         col = F.col(c.name if stored else (c.source or c.name)).cast(c.type)
         out.append(col.alias(c.name, metadata={"comment": c.comment}) if c.comment else col.alias(c.name))
-    return df.select(*out)
+    return out
+
+
+def conform(df: DataFrame, table: TableSpec, stored: bool = False) -> DataFrame:
+    """``df`` in the stored schema of ``table`` (see :func:`conformed_columns`)."""
+    return df.select(*conformed_columns(table, stored))
 
 
 def extract(raw_or_entries: DataFrame, resource: str, as_of=None, from_entries: bool = False) -> DataFrame:
@@ -197,15 +202,30 @@ def latest_source(view: DataFrame, resource: str) -> DataFrame:
     return latest_per_key(view, key, ENTRY_ORDER)
 
 
+def _source_rows(table: TableSpec, source: DataFrame, evolve_columns: list[str] | None) -> DataFrame:
+    # Columns added by schema evolution travel along with the stored ones.
+    return source.select(*conformed_columns(table), *[F.col(c) for c in evolve_columns or []])
+
+
 def load_table(table: TableSpec, source: DataFrame, target: DataFrame,
                evolve_columns: list[str] | None = None) -> DataFrame:
     """Upsert ``source`` (latest rows of the extractor) into ``target``."""
-    src = conform(source, table)
-    if evolve_columns:
-        extra = source.select(table.key, *evolve_columns)
-        src = src.join(extra, table.key, "left")
-        return upsert(conform(target, table, stored=True), src, table.key, evolve=True)
-    return upsert(conform(target, table, stored=True), src, table.key)
+    src = _source_rows(table, source, evolve_columns)
+    return upsert(conform(target, table, stored=True), src, table.key, evolve=bool(evolve_columns))
+
+
+def measured_load(table: TableSpec, source: DataFrame, target: DataFrame | None,
+                  evolve_columns: list[str] | None = None):
+    """:func:`load_table` with its row counts observed during the write.
+
+    ``target`` None means a first load into an empty table. Returns
+    ``(result, observation)`` (see :func:`observed_upsert`).
+    """
+    src = _source_rows(table, source, evolve_columns)
+    spark = source.sparkSession
+    empty = target is None
+    tgt = empty_table(spark, table) if empty else conform(target, table, stored=True)
+    return observed_upsert(tgt, src, table.key, evolve=bool(evolve_columns), target_is_empty=empty)
 
 
 def load_counts(table: TableSpec, source: DataFrame, target: DataFrame) -> DataFrame:
@@ -226,5 +246,5 @@ def patient_rejects(entries: DataFrame) -> DataFrame:
 
 
 __all__ = ["Column", "TableSpec", "STAR_TABLES", "SPECS", "spec", "empty_table",
-           "conform", "extract", "latest_source", "load_table", "load_counts",
+           "conform", "extract", "latest_source", "load_table", "measured_load", "load_counts",
            "patient_rejects", "RESOURCE_TYPES"]

@@ -70,19 +70,20 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS `{namespace}` "
             f"LOCATION {_sql_str(self.root + '/_catalog/' + namespace + '.db')}")
 
-    def publish(self, versions: dict[str, str],
-                comments: dict[str, str] | None = None) -> None:
+    def publish(self, versions: dict[str, str], comments: dict[str, str] | None = None,
+                schemas: dict | None = None) -> None:
         """Point each catalog table at its new version folder.
 
         Call once all versions of a job are written. New columns in a version
         are added to the table first, so earlier readers keep working.
         """
         comments = comments or {}
+        schemas = schemas or {}
         for name, path in versions.items():
             namespace, table = name.split(".", 1)
             self._ensure_namespace(namespace)
             ident = f"`{namespace}`.`{table}`"
-            new_schema = self.spark.read.parquet(path).schema
+            new_schema = schemas.get(name) or self.spark.read.parquet(path).schema
             if self.spark.catalog.tableExists(f"{namespace}.{table}"):
                 old = {f.name for f in self.spark.table(ident).schema.fields}
                 added = [f for f in new_schema.fields if f.name not in old]
@@ -90,11 +91,9 @@ class Warehouse:
                     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
                     self.spark.sql(f"ALTER TABLE {ident} ADD COLUMNS ({cols})")
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION {_sql_str(path)}")
-                self.spark.sql(f"REFRESH TABLE {ident}")
             else:
-                self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION {_sql_str(path)}")
-            if name in comments:
-                self.spark.sql(f"COMMENT ON TABLE {ident} IS {_sql_str(comments[name])}")
+                comment = f" COMMENT {_sql_str(comments[name])}" if name in comments else ""
+                self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION {_sql_str(path)}{comment}")
 
     def table(self, name: str) -> DataFrame:
         """The published version of ``name``."""
