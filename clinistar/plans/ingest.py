@@ -19,6 +19,7 @@ from clinistar.sources.landing import (
     RAW_COLUMNS, loaded_documents, new_files, prepare_load, rejected_documents,
     to_raw_storage,
 )
+from clinistar.sources.paths import read_parquet_if_exists
 from clinistar.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw.bundles"
@@ -35,11 +36,8 @@ def raw_batch_path(warehouse: Warehouse, batch: str) -> str:
 
 def read_raw(warehouse: Warehouse) -> DataFrame | None:
     """All batches appended to the raw table so far, or None."""
-    spark = warehouse.spark
-    try:
-        return spark.read.parquet(warehouse.path(RAW_TABLE)).select(*RAW_COLUMNS)
-    except Exception:
-        return None
+    df = read_parquet_if_exists(warehouse.spark, warehouse.path(RAW_TABLE))
+    return None if df is None else df.select(*RAW_COLUMNS)
 
 
 def record_rejects(rejects: DataFrame, warehouse: Warehouse, name: str = LANDING_REJECTS_TABLE) -> None:
@@ -47,11 +45,11 @@ def record_rejects(rejects: DataFrame, warehouse: Warehouse, name: str = LANDING
     spark = rejects.sparkSession
     path = warehouse.path(name)
     keys = ["stg_file_name", "stg_file_row", "stg_file_hash", "reason"]
-    try:
-        known = spark.read.parquet(path).select(*keys)
+    known = read_parquet_if_exists(spark, path)
+    fresh = rejects
+    if known is not None:
+        known = known.select(*keys)
         fresh = rejects.join(known, [rejects[k].eqNullSafe(known[k]) for k in keys], "left_anti")
-    except Exception:
-        fresh = rejects
     fresh.select(*keys).write.mode("append").parquet(path)
 
 

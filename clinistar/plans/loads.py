@@ -23,6 +23,7 @@ from clinistar.plans.star import (
     patient_rejects,
 )
 from clinistar.session import scratch_dir
+from clinistar.sources.paths import exists
 from clinistar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,15 +62,12 @@ def write_rejects(rejects: DataFrame, warehouse: Warehouse) -> None:
     """Append rejects not recorded before (so reruns add nothing)."""
     location = warehouse.path(REJECTS_TABLE)
     spark = rejects.sparkSession
-    try:
-        known = spark.read.schema(REJECTS_SCHEMA).parquet(location)
-        known.limit(1).count()
-    except Exception:
-        known = spark.createDataFrame([], REJECTS_SCHEMA)
     keys = ["stg_file_name", "stg_file_row", "stg_file_hash", "entry_pos"]
     fresh = rejects.select(*[F.col(c) for c in REJECTS_SCHEMA_COLUMNS])
-    cond = [fresh[k].eqNullSafe(known[k]) for k in keys]
-    fresh.join(known, cond, "left_anti").write.mode("append").parquet(location)
+    if exists(spark, location):
+        known = spark.read.schema(REJECTS_SCHEMA).parquet(location)
+        fresh = fresh.join(known, [fresh[k].eqNullSafe(known[k]) for k in keys], "left_anti")
+    fresh.write.mode("append").parquet(location)
 
 
 REJECTS_SCHEMA_COLUMNS = [c.split()[0] for c in REJECTS_SCHEMA.split(", ")]

@@ -21,6 +21,7 @@ from clinistar.operators.entries import ENTRY_ORDER, typed_entries
 from clinistar.operators.upsert import latest_per_key
 from clinistar.plans.resources import encounters
 from clinistar.plans.star import SPECS, conform
+from clinistar.sources.paths import read_parquet_if_exists
 
 SOURCE_ORDER = ["src_stg_ts", "src_file_name", "src_file_row", "src_entry_pos"]
 SPEC = SPECS["fact.encounter"]
@@ -64,9 +65,8 @@ def apply_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def current_version(spark: SparkSession, table: str, initial: DataFrame, before: int | None = None) -> DataFrame:
     """The greatest stored version (older than ``before``), else ``initial``."""
-    try:
-        stored = spark.read.parquet(table)
-    except Exception:
+    stored = read_parquet_if_exists(spark, table)
+    if stored is None:
         return _with_source_order(conform(initial, SPEC, stored=True))
     if before is not None:
         stored = stored.where(F.col("version") < before)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from clinistar.sources.paths import read_parquet_if_exists
 from clinistar.sources.landing import (
     RAW_COLUMNS, loaded_documents, loaded_keys, prepare_load, rejected_documents,
     to_raw_storage,
@@ -35,11 +36,8 @@ def landing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def _previous(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
-        return None
-    return df.where(F.col("batch") < batch_id)
+    df = read_parquet_if_exists(spark, folder)
+    return None if df is None else df.where(F.col("batch") < batch_id)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, raw: DataFrame, sink: str, rejects: str) -> None:
@@ -78,9 +76,8 @@ def start_ingest(landings: DataFrame, raw: DataFrame, sink: str, rejects: str, c
 
 def read_loaded(spark: SparkSession, sink: str) -> DataFrame:
     """Everything the streaming load appended, entries as variants."""
-    try:
-        df = spark.read.parquet(sink)
-    except Exception:
+    df = read_parquet_if_exists(spark, sink)
+    if df is None:
         return spark.createDataFrame([], "stg_file_name string, stg_file_row int, stg_file_hash string, "
                                          "stg_ts timestamp_ntz, type string, resource_type string, "
                                          "entry array<variant>")

@@ -48,10 +48,21 @@ def _string(v):
     return v if isinstance(v, str) and v not in TOKENS else None
 
 
-def _model_load(landed_rows, raw_rows):
+def _versions(rows):
+    """Each distinct (path, content) with its earliest modification time."""
+    out = {}
+    for r in rows:
+        key = (r["path"], r["content"])
+        if key not in out or r["modified_at"] < out[key]["modified_at"]:
+            out[key] = r
+    return [(r["path"], r) for r in out.values()]
+
+
+def _model_load(landed_rows, raw_rows, every_version=False):
     loaded = {(r["stg_file_name"], r["stg_file_hash"]) for r in raw_rows}
     good, bad = [], []
-    for path, r in _current(landed_rows).items():
+    files = _versions(landed_rows) if every_version else _current(landed_rows).items()
+    for path, r in files:
         h = hashlib.md5(r["content"].encode("utf-8")).hexdigest()
         if (path, h) in loaded:
             continue
