@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
 }
 
 WAREHOUSE_CONF = "clinistar.warehouse.dir"
+WAREHOUSE_ENV = "CLINISTAR_WAREHOUSE_DIR"
 
 
 def build_session(master: str | None = None, app_name: str = "clinistar",
@@ -34,10 +36,11 @@ def build_session(master: str | None = None, app_name: str = "clinistar",
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for published tables.
 
-    ``clinistar.warehouse.dir`` when set, else a ``clinistar`` folder in the
-    session's SQL warehouse, which on a cluster is shared storage.
+    ``clinistar.warehouse.dir`` in the session conf when set, else the
+    ``CLINISTAR_WAREHOUSE_DIR`` environment variable, else a ``clinistar``
+    folder in the session's SQL warehouse, which on a cluster is shared storage.
     """
-    root = spark.conf.get(WAREHOUSE_CONF, None)
+    root = spark.conf.get(WAREHOUSE_CONF, None) or os.environ.get(WAREHOUSE_ENV)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/clinistar"
     return root.rstrip("/")
