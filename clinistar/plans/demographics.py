@@ -31,6 +31,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinistar.operators.skew import HOT_SHARE, hot_keys, salted_join
 from clinistar.operators.topk import top_k_json
 
 DEMOGRAPHIC_COLUMNS = ("age", "gender", "city", "state", "race", "ethnicity")
@@ -67,7 +68,7 @@ def _side_stats(fact: DataFrame, side: str, date_col: str, in_range) -> DataFram
 def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: DataFrame,
                        procedures: DataFrame, diagnostics: DataFrame, demographic_column: str,
                        start_date=None, end_date=None, condition_filter: str | None = None,
-                       k: int = 3) -> DataFrame:
+                       k: int = 3, hot_share: float = HOT_SHARE) -> DataFrame:
     """Top ``k`` condition, procedure and diagnostic types per demographic value.
 
     Returns ``demographic, common_conditions, common_procedures,
@@ -123,6 +124,11 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
     stat_cols = [f"{x}{s}" for s in SIDES for x in "INT"]
     stats = stats.select("patient_id", *stat_cols, has_rows.alias("has_rows"))
 
+    # Patients holding a large share of the events are spread over several
+    # tasks in the two patient-keyed joins below (a bounded list of keys).
+    hot = hot_keys(stats.select("patient_id", (T["c"] + T["p"] + T["d"]).alias("n")),
+                   "patient_id", "n", hot_share)
+
     # Groups present: all values (no date range) or those with a kept row.
     if dated or condition_filter is not None:
         active = stats.where("has_rows").select("patient_id")
@@ -142,9 +148,9 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
         alive = (F.when(F.col("klass") == "in", rule["in"])
                  .when(F.col("klass") == "none", rule["none"])
                  .otherwise(rule["out"])) > 0
-        kept = (events.join(stats, "patient_id").where(alive)
+        kept = (salted_join(events, stats, "patient_id", hot, "event_id").where(alive)
                 .select("patient_id", "type", "event_id").distinct())
-        counts = (kept.join(members, "patient_id")
+        counts = (salted_join(kept, members, "patient_id", hot, "event_id")
                   .select("demographic", "type", "event_id").distinct()
                   .groupBy("demographic", "type").agg(F.count("*").alias("n")))
         top = top_k_json(counts, "demographic", "type", "n", k, alias=out)
