@@ -99,3 +99,33 @@ def test_schema_evolution_adds_columns(spark, data_root):
     source_ids = {r["patient_id"] for r in model_rows(raw, "patient") if r["patient_id"] is not None}
     kept = [r for r in df.collect() if r.patient_id is None or r.patient_id not in source_ids]
     assert kept and all(r.latitude is None and r.longitude is None for r in kept)
+
+
+def _source_ids(tables: str, name: str) -> set:
+    spec = SPECS[name]
+    raw = pq.read_table(f"{tables}/raw_bundles.parquet").to_pylist()
+    return {r[spec.key] for r in model_rows(raw, spec.resource) if r[spec.key] is not None}
+
+
+def test_star_summary_counts(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    rows = {r.table_name: r for r in star.load_star_schema(spark, tables).collect()}
+    for name, spec in SPECS.items():
+        ids = _source_ids(tables, name)
+        target = set()
+        if name in STORED:
+            target = {r[spec.key] for r in pq.read_table(f"{tables}/{STORED[name]}.parquet").to_pylist()}
+        assert (rows[name].rows_inserted, rows[name].rows_updated) == (len(ids - target), len(ids & target))
+        assert rows[name].rows_total == len(model_load(tables, name))
+
+
+def test_audited_load_record(spark, data_root):
+    tables = f"{data_root}/odd"
+    row = star.audited_encounter_load(spark, tables).collect()
+    ids = _source_ids(tables, "fact.encounter")
+    target = {r["encounter_id"] for r in pq.read_table(f"{tables}/encounter_fact.parquet").to_pylist()}
+    assert len(row) == 1
+    r = row[0]
+    assert (r.user_id, r.action, r.object_schema, r.object_name) == (
+        "etl_service", "Data modification action", "fact", "encounter")
+    assert (r.rows_inserted, r.rows_updated) == (len(ids - target), len(ids & target))
