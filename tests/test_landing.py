@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinistar.jobs import landing
 from clinistar.plans.ingest import ingest
+from clinistar.sources import landing as landing_source
 from clinistar.sources.landing import landed_rejects, scan_json
 from clinistar.sources.warehouse import Warehouse
 
@@ -141,3 +142,26 @@ def test_new_files_are_the_unloaded_current_files(spark, tables):
                   for p, r in _current(_rows(tables, "landed_files")).items()
                   if (p, hashlib.md5(r["content"].encode()).hexdigest()) not in loaded)
     assert sorted(map(tuple, rows)) == want
+
+
+def test_read_landing_folder(spark, scratch_dir):
+    import os
+    root = f"{scratch_dir}/landing"
+    os.makedirs(f"{root}/2023-01-02")
+    # Made-up bundle files: one with a byte-order mark, one array of two
+    # bundles, one truncated file, and a name starting with '_' (skipped).
+    bundle = {"resourceType": "Bundle", "type": "collection",
+              "entry": [{"fullUrl": "urn:uuid:x", "resource": {"resourceType": "Patient", "id": "x"}}]}
+    files = {"2023-01-02/a.json": "﻿" + json.dumps(bundle),
+             "2023-01-02/b.json": json.dumps([bundle, bundle]),
+             "2023-01-02/c.json": json.dumps(bundle)[:20],
+             "_manifest.json": "[]"}
+    for name, text in files.items():
+        with open(f"{root}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    landed = landing_source.read_landing(spark, root)
+    paths = sorted(r.path for r in landed.collect())
+    assert paths == ["landing/2023-01-02/a.json", "landing/2023-01-02/b.json", "landing/2023-01-02/c.json"]
+    scan = sorted((r.path[-6:], r.doc_row, r.parsed, r.entry_count) for r in scan_json(landed).collect())
+    assert scan == [("a.json", 1, True, 1), ("b.json", 1, True, 1), ("b.json", 2, True, 1),
+                    ("c.json", None, False, None)]
