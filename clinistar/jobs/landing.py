@@ -54,3 +54,17 @@ SELECT * FROM cur
 WHERE NOT EXISTS (SELECT 1 FROM raw_bundles r
                   WHERE r.stg_file_name = cur.path AND r.stg_file_hash = cur.file_hash)
 """
+
+
+def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything a full load sets aside, with the reason: landed files and
+    documents that cannot load, and Patient entries without an id."""
+    from pyspark.sql import functions as F
+    from clinistar.operators.entries import PROVENANCE, typed_entries
+    from clinistar.plans.star import patient_rejects
+    raw = table(spark, tables_dir, "raw_bundles")
+    files = landing.landed_rejects(table(spark, tables_dir, "landed_files"), raw)
+    patients = patient_rejects(typed_entries(raw, keep=PROVENANCE + ["stg_file_hash"]))
+    return (files.withColumn("entry_pos", F.lit(None).cast("int"))
+            .unionByName(patients)
+            .select("stg_file_name", "stg_file_row", "stg_file_hash", "entry_pos", "reason"))

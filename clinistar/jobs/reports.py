@@ -220,3 +220,15 @@ UNION ALL SELECT 'vaccines_not_given', (SELECT count(*) FROM ({VACCINES_NOT_GIVE
 UNION ALL SELECT 'patient_summary', (SELECT count(*) FROM ({PATIENT_SUMMARY_SQL}))
 UNION ALL SELECT 'encounters_by_month', (SELECT count(*) FROM ({ENCOUNTERS_BY_MONTH_SQL}))
 """
+
+
+def medication_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prescriptions per medication and the condition type they treat, from
+    the latest version of each event in the raw bundles."""
+    from clinistar.operators.entries import typed_entries
+    from clinistar.plans.star import extract, latest_source
+    entries = typed_entries(table(spark, tables_dir, "raw_bundles")).where(
+        "resource_type IN ('MedicationRequest', 'Condition')")
+    meds = latest_source(extract(entries, "med_req", from_entries=True), "med_req")
+    conds = latest_source(extract(entries, "condition", from_entries=True), "condition")
+    return reports.medication_reasons(meds, conds)

@@ -23,7 +23,7 @@ from clinistar.plans.star import (
     patient_rejects,
 )
 from clinistar.session import scratch_dir
-from clinistar.sources.paths import exists
+from clinistar.sources.paths import exists, remove_own
 from clinistar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -122,4 +122,5 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
 
     warehouse.publish(versions, {t.name: t.comment for t in STAR_TABLES}, schemas)
     phase("published")
+    remove_own(spark, stage)  # staged entries and versions made by this run
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

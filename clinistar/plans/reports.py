@@ -88,3 +88,22 @@ def encounters_by_month(encounters: DataFrame) -> DataFrame:
     start; a NULL start gives a NULL month."""
     return (encounters.groupBy("patient_id", month_label("start_date").alias("month"))
             .agg(F.count("*").alias("encounter_count")))
+
+
+def medication_reasons(med_requests: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Prescriptions per medication and the type of the condition they were
+    written for.
+
+    Inputs are the latest version of each prescription and condition. A
+    prescription's reason reference loses one 'urn:uuid:' or 'Condition/'
+    prefix and is matched to a condition id; an unmatched or missing reason
+    gives a NULL condition type. Counts distinct prescriptions and patients.
+    """
+    reason = F.regexp_replace("reason", r"^(urn:uuid:|Condition/)", "")
+    rx = med_requests.select("med_req_id", "patient_id", "medication", reason.alias("condition_id"))
+    cond = conditions.select("condition_id", "condition_type")
+    return (rx.join(cond, "condition_id", "left")
+            .groupBy("medication", "condition_type")
+            .agg(F.count_distinct("med_req_id").alias("prescriptions"),
+                 F.count_distinct("patient_id").alias("patients"))
+            .orderBy(F.col("prescriptions").desc()))

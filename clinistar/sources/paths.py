@@ -15,3 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     return spark.read.parquet(path) if exists(spark, path) else None
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (staged intermediates), recursively."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -165,3 +165,18 @@ def test_read_landing_folder(spark, scratch_dir):
     scan = sorted((r.path[-6:], r.doc_row, r.parsed, r.entry_count) for r in scan_json(landed).collect())
     assert scan == [("a.json", 1, True, 1), ("b.json", 1, True, 1), ("b.json", 2, True, 1),
                     ("c.json", None, False, None)]
+
+
+def test_load_rejects_lists_files_and_patients(spark, data_root):
+    tables = f"{data_root}/odd"
+    _, bad = _model_load(_rows(tables, "landed_files"), _rows(tables, "raw_bundles"))
+    patients = []
+    for r in _rows(tables, "raw_bundles"):
+        for pos, e in enumerate(r["entry"]):
+            d = json.loads(e)
+            res = d.get("resource") or {}
+            if res.get("resourceType") == "Patient" and _string(res.get("id")) is None:
+                patients.append((r["stg_file_name"], r["stg_file_row"], r["stg_file_hash"], pos, "missing patient id"))
+    want = sorted([(b[0], b[1], b[2], None, b[3]) for b in bad] + patients, key=repr)
+    got = sorted(map(tuple, landing.load_rejects(spark, tables).collect()), key=repr)
+    assert got == want

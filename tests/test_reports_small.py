@@ -185,3 +185,36 @@ def test_hot_patient_is_spread_without_changing_results(spark):
     assert hot_keys(counts, "patient_id", "count", 0.5) == ["p1"]
     joined = salted_join(frames[2], frames[0].select("patient_id", "city"), "patient_id", ["p1"], "procedure_id")
     assert joined.count() == frames[2].join(frames[0].select("patient_id", "city"), "patient_id").count()
+
+
+def test_medication_reasons_match_model(spark, data_root):
+    import pyarrow.parquet as pq
+    from clinistar.jobs.reports import medication_reasons
+    from tests.extract_model import model_rows
+    tables = f"{data_root}/odd"
+    raw = pq.read_table(f"{tables}/raw_bundles.parquet").to_pylist()
+    order = ("stg_ts", "stg_file_name", "stg_file_row", "entry_pos")
+
+    def latest(resource, key):
+        out = {}
+        for r in model_rows(raw, resource):
+            k = r[key]
+            if k is not None and (k not in out or tuple(r[o] for o in order) > tuple(out[k][o] for o in order)):
+                out[k] = r
+        return out
+    conds = latest("condition", "condition_id")
+    groups = defaultdict(lambda: (set(), set()))
+    for m in latest("med_req", "med_req_id").values():
+        ref = m["reason"]
+        for p in ("urn:uuid:", "Condition/"):
+            if ref is not None and ref.startswith(p):
+                ref = ref[len(p):]
+                break
+        ctype = conds[ref]["condition_type"] if ref in conds else None
+        rx, pts = groups[(m["medication"], ctype)]
+        rx.add(m["med_req_id"])
+        if m["patient_id"] is not None:
+            pts.add(m["patient_id"])
+    want = sorted(((k[0], k[1], len(v[0]), len(v[1])) for k, v in groups.items()), key=repr)
+    got = sorted(map(tuple, medication_reasons(spark, tables).collect()), key=repr)
+    assert got == want
