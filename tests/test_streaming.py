@@ -56,6 +56,31 @@ def test_stream_ingest_survives_restart(spark, data_root, scratch_dir):
     assert sorted(rows, key=repr) == sorted(want, key=repr)
 
 
+def test_stream_ingest_takes_earliest_landing_across_batches(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.01"
+    landed = pq.read_table(f"{tables}/landed_files.parquet")
+    raw = spark.read.parquet(f"{tables}/raw_bundles.parquet")
+    rows = landed.to_pylist()
+    # The same content lands again, one day earlier, in a later listing file.
+    import datetime as dt
+    again = [dict(r, modified_at=r["modified_at"] - dt.timedelta(days=1)) for r in rows[:5]]
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    pq.write_table(pa.Table.from_pylist(rows, landed.schema), f"{landing}/part-0000.parquet")
+    pq.write_table(pa.Table.from_pylist(again, landed.schema), f"{landing}/part-0001.parquet")
+    base = f"{scratch_dir}/stream"
+    q = ing.start_ingest(ing.landing_stream(spark, landing, max_files_per_trigger=1), raw,
+                         f"{base}/bundles", f"{base}/rejects", f"{base}/_checkpoint")
+    q.awaitTermination()
+    got = ing.read_loaded(spark, f"{base}/bundles")
+    loaded = [r.asDict() for r in raw.select("stg_file_name", "stg_file_hash").collect()]
+    want, _ = _model_load(rows + again, loaded, every_version=True)
+    pairs = sorted((r[0], r[1], r[3]) for r in got.select("stg_file_name", "stg_file_row", "stg_file_hash", "stg_ts").collect())
+    assert pairs == sorted((w[0], w[1], w[3]) for w in want)
+    rejects = spark.read.parquet(f"{base}/rejects").drop("batch")
+    assert rejects.count() == rejects.distinct().count()
+
+
 def test_stream_upserts_match_batch_load(spark, data_root, scratch_dir):
     tables = f"{data_root}/odd"
     raw_table = pq.read_table(f"{tables}/raw_bundles.parquet")
