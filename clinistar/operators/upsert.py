@@ -43,17 +43,6 @@ def upsert(target: DataFrame, source: DataFrame, key: str,
     return kept.unionByName(source.select(*cast))
 
 
-def upsert_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """One row: ``rows_inserted`` (distinct non-NULL source keys absent from the
-    target) and ``rows_updated`` (those present)."""
-    src = source.where(F.col(key).isNotNull()).select(key).distinct()
-    tgt = (target.where(F.col(key).isNotNull()).select(key).distinct()
-           .withColumn("_hit", F.lit(True)))
-    return (src.join(tgt, key, "left")
-            .agg(F.count_if(F.col("_hit").isNull()).alias("rows_inserted"),
-                 F.count_if(F.col("_hit")).alias("rows_updated")))
-
-
 def observed_upsert(target: DataFrame, source: DataFrame, key: str, evolve: bool = False,
                     target_is_empty: bool = False):
     """:func:`upsert` that also measures itself while it is written.

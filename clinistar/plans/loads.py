@@ -35,6 +35,8 @@ REJECTS_SCHEMA = ("stg_file_name string, stg_file_row int, stg_file_hash string,
 
 # Threads used to submit independent Spark jobs of one load at once.
 PARALLEL_JOBS = 8
+# Hash buckets each resource type's staged entries are spread over.
+STAGE_SPREAD = 64
 
 
 def _parallel(fn, items):
@@ -88,8 +90,14 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
 
     stage = scratch_dir(spark)
     wanted = list(RESOURCE_TYPES.values())
+    # Shuffle by (type, spread) before the partitioned write: each task then
+    # holds few resource types, so the staged folders get a bounded number of
+    # large files instead of one small file per input split and type, and a
+    # dominant type (observations) is still spread over many tasks.
+    spread = F.pmod(F.xxhash64("stg_file_name", "stg_file_row", "entry_pos"), F.lit(STAGE_SPREAD))
     (typed_entries(raw, keep=PROVENANCE + ["stg_file_hash"])
      .where(F.col("resource_type").isin(*wanted))
+     .repartition(F.col("resource_type"), spread)
      .write.partitionBy("resource_type").parquet(f"{stage}/entries"))
     staged = spark.read.parquet(f"{stage}/entries")
     phase("entries staged")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from clinistar.operators.entries import ENTRY_ORDER, typed_entries
-from clinistar.operators.upsert import latest_per_key, observed_upsert, upsert, upsert_counts
+from clinistar.operators.upsert import latest_per_key, observed_upsert, upsert
 from clinistar.plans.resources import EXTRACTORS, RESOURCE_TYPES
 
 
@@ -228,11 +228,6 @@ def measured_load(table: TableSpec, source: DataFrame, target: DataFrame | None,
     return observed_upsert(tgt, src, table.key, evolve=bool(evolve_columns), target_is_empty=empty)
 
 
-def load_counts(table: TableSpec, source: DataFrame, target: DataFrame) -> DataFrame:
-    """rows_inserted and rows_updated of a load, as one row."""
-    return upsert_counts(target, source, table.key)
-
-
 def patient_rejects(entries: DataFrame) -> DataFrame:
     """Patient entries without an id: they can never match, so they are set
     aside with a reason instead of being inserted again on every load.
@@ -246,5 +241,5 @@ def patient_rejects(entries: DataFrame) -> DataFrame:
 
 
 __all__ = ["Column", "TableSpec", "STAR_TABLES", "SPECS", "spec", "empty_table",
-           "conform", "extract", "latest_source", "load_table", "measured_load", "load_counts",
+           "conform", "extract", "latest_source", "load_table", "measured_load",
            "patient_rejects", "RESOURCE_TYPES"]

@@ -99,12 +99,3 @@ class Warehouse:
         """The published version of ``name``."""
         namespace, table = name.split(".", 1)
         return self.spark.table(f"`{namespace}`.`{table}`")
-
-    def location(self, name: str) -> str | None:
-        """Folder of the published version of ``name``, or None."""
-        namespace, table = name.split(".", 1)
-        if not self.spark.catalog.tableExists(f"{namespace}.{table}"):
-            return None
-        rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`{table}`")
-                .where("col_name = 'Location'").collect())
-        return rows[0]["data_type"] if rows else None
