@@ -117,6 +117,10 @@ def test_rerun_appends_nothing(spark, tables, scratch_dir):
     assert rejects.count() == rejects.distinct().count()
 
 
+def _as_text(v):
+    return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+
 def test_scan_matches_model(spark, tables):
     want = []
     for path, r in _current(_rows(tables, "landed_files")).items():
@@ -128,8 +132,7 @@ def test_scan_matches_model(spark, tables):
             d = doc if isinstance(doc, dict) else {}
             e = d.get("entry")
             count = None if e is None else (len(e) if isinstance(e, list) else 1)
-            txt = lambda v: None if v is None else (v if isinstance(v, str) else json.dumps(v))
-            t, rt = txt(d.get("type")), txt(d.get("resourceType"))
+            t, rt = _as_text(d.get("type")), _as_text(d.get("resourceType"))
             want.append((path, i, True, None if t in TOKENS else t, None if rt in TOKENS else rt, count))
     got = [tuple(r) for r in scan_json(spark.read.parquet(f"{tables}/landed_files.parquet")).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -129,3 +129,10 @@ def test_audited_load_record(spark, data_root):
     assert (r.user_id, r.action, r.object_schema, r.object_name) == (
         "etl_service", "Data modification action", "fact", "encounter")
     assert (r.rows_inserted, r.rows_updated) == (len(ids - target), len(ids & target))
+
+
+def test_published_tables_carry_descriptions(spark, data_root):
+    star.load_dim_patient(spark, f"{data_root}/sf0.001")
+    rows = {r.col_name: (r.data_type, r.comment) for r in spark.sql("DESCRIBE TABLE EXTENDED dim.patient").collect()}
+    assert rows["patient_id"] == ("string", "Patient id")
+    assert rows["Comment"][0].startswith("Patients")
