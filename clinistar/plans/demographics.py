@@ -126,8 +126,11 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
 
     # Patients holding a large share of the events are spread over several
     # tasks in the two patient-keyed joins below (a bounded list of keys).
-    hot = hot_keys(stats.select("patient_id", (T["c"] + T["p"] + T["d"]).alias("n")),
-                   "patient_id", "n", hot_share)
+    events_per_patient = (facts["c"].select("patient_id")
+                          .unionByName(facts["p"].select("patient_id"))
+                          .unionByName(facts["d"].select("patient_id"))
+                          .groupBy("patient_id").agg(F.count("*").alias("n")))
+    hot = hot_keys(events_per_patient, "patient_id", "n", hot_share)
 
     # Groups present: all values (no date range) or those with a kept row.
     if dated or condition_filter is not None:
