@@ -12,12 +12,13 @@ has succeeded (see :class:`clinistar.sources.warehouse.Warehouse`).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from clinistar.functions.json import text
 from clinistar.operators.entries import ENTRY_ORDER, typed_entries
 from clinistar.operators.upsert import latest_per_key, observed_upsert, upsert
 from clinistar.plans.resources import EXTRACTORS, RESOURCE_TYPES
@@ -40,7 +41,6 @@ class TableSpec:
     columns: tuple[Column, ...]
     stored_as: str | None = None    # name of the stored table it starts from
     comment: str = ""
-    extra: tuple[str, ...] = field(default=())
 
     @property
     def schema(self) -> StructType:
@@ -233,7 +233,6 @@ def patient_rejects(entries: DataFrame) -> DataFrame:
     aside with a reason instead of being inserted again on every load.
 
     ``entries`` are typed entries carrying ``stg_file_hash``."""
-    from clinistar.functions.json import text
     return (entries.where((F.col("resource_type") == "Patient")
                           & text("entry", "$.resource.id").isNull())
             .select("stg_file_name", "stg_file_row", "stg_file_hash",
