@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # JSON objects repeating a key parse with the last value instead of failing.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 WAREHOUSE_CONF = "clinistar.warehouse.dir"

@@ -68,9 +68,16 @@ def with_hash(files: DataFrame) -> DataFrame:
 
 def _document(content: Column) -> Column:
     """The content parsed as one JSON value, ignoring one leading byte-order
-    mark; NULL when it is not one JSON value (truncated, empty)."""
+    mark; NULL when it is not exactly one JSON value (truncated, empty, or
+    several values such as newline-delimited documents).
+
+    The parser stops after the first value, so the text is parsed inside an
+    array: one value gives an array of exactly one element, anything else an
+    error or another size."""
     stripped = F.when(content.startswith(_BOM), F.substring(content, 2, 1 << 30)).otherwise(content)
-    return F.try_parse_json(stripped)
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("\n]"))),
+                                "$", "array<variant>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
 def _documents(doc: Column) -> Column:

@@ -183,3 +183,21 @@ def test_load_rejects_lists_files_and_patients(spark, data_root):
     want = sorted([(b[0], b[1], b[2], None, b[3]) for b in bad] + patients, key=repr)
     got = sorted(map(tuple, landing.load_rejects(spark, tables).collect()), key=repr)
     assert got == want
+
+
+def test_only_one_json_value_parses(spark):
+    # Made-up file contents: several values, trailing text, empty, a comment line.
+    rows = [("landing/a.json", '{"type": "x"}{"type": "y"}'), ("landing/b.json", '{"a": 1}\n{"a": 2}\n'),
+            ("landing/c.json", "[1] [2]"), ("landing/d.json", ""), ("landing/e.json", "  \n"),
+            ("landing/f.json", '{"a": 1} // note'), ("landing/g.json", ' {"a": 1}\n'),
+            ("landing/h.json", "null"), ("landing/i.json", "1,2")]
+    landed = spark.createDataFrame([(p, c, len(c), dt_now()) for p, c in rows],
+                                   "path string, content string, length bigint, modified_at timestamp_ntz")
+    parsed = {r.path[-6:]: r.parsed for r in scan_json(landed).collect()}
+    assert parsed == {"a.json": False, "b.json": False, "c.json": False, "d.json": False, "e.json": False,
+                      "f.json": False, "g.json": True, "h.json": True, "i.json": False}
+
+
+def dt_now():
+    import datetime as dt
+    return dt.datetime(2023, 1, 1)
