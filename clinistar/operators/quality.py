@@ -20,31 +20,29 @@ def check_nulls(df: DataFrame, key: str = "patient_id") -> DataFrame:
                     .otherwise(F.lit(CLEAN)).alias("status"), "missing_count"))
 
 
-def duplicates(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Non-NULL key values found in more than one row, with their row count.
+def duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values (the last of ``keys`` non-NULL) found in more than one row,
+    with their ``row_count``; leading keys group, e.g. by table.
 
     The count aggregates map-side first, so a key repeated many times is
     reduced before the shuffle.
     """
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-            .where(F.col("row_count") > 1)
-            .select(F.lit(table_name).alias("table_name"),
-                    F.col(key).cast("string").alias("key_value"), "row_count"))
+    return (df.where(F.col(keys[-1]).isNotNull()).groupBy(*keys).agg(F.count("*").alias("row_count"))
+            .where(F.col("row_count") > 1))
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str, table_name: str,
-            parent_key: str | None = None) -> DataFrame:
-    """Non-NULL child keys with no equal parent key, with their row count.
+def orphans(child: DataFrame, parent: DataFrame, keys: list[str], parent_key: str) -> DataFrame:
+    """Child rows whose last key is non-NULL and equals no parent key, counted
+    per ``keys`` as ``orphan_rows``.
 
     Child rows are counted per key before the anti-join, so the join sees one
     row per key however skewed the child is.
     """
-    parent_key = parent_key or key
-    per_key = (child.where(F.col(key).isNotNull()).groupBy(key)
+    key = keys[-1]
+    per_key = (child.where(F.col(key).isNotNull()).groupBy(*keys)
                .agg(F.count("*").alias("orphan_rows")))
     known = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return (per_key.join(known, key, "left_anti")
-            .select(F.lit(table_name).alias("table_name"), F.col(key).alias("patient_id"), "orphan_rows"))
+    return per_key.join(known, key, "left_anti").select(*keys, "orphan_rows")
 
 
 def violations(df: DataFrame, rule) -> DataFrame:
@@ -52,20 +50,23 @@ def violations(df: DataFrame, rule) -> DataFrame:
     return df.where(~F.coalesce(rule, F.lit(True)))
 
 
-def length_report(df: DataFrame, table_name: str, limits: dict[str, int]) -> DataFrame:
-    """Per text column with a declared limit: rows over the limit and the
-    longest value, in characters (Unicode code points). One pass over ``df``."""
-    aggs = []
-    for c, n in limits.items():
-        length = F.char_length(F.col(c))
-        aggs += [F.count_if(length > n).alias(f"{c}__over"), F.max(length).alias(f"{c}__longest")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(n).alias("max_length"),
-                              F.col(f"{c}__over").alias("over_limit"),
-                              F.col(f"{c}__longest").alias("longest"))
-                     for c, n in limits.items()])
-    return (wide.select(F.explode(rows).alias("r"))
-            .select(F.lit(table_name).alias("table_name"), F.col("r.column_name"),
-                    F.col("r.max_length").cast("int").alias("max_length"),
-                    F.col("r.over_limit").cast("bigint").alias("over_limit"),
-                    F.col("r.longest").cast("int").alias("longest")))
+def text_lengths(df: DataFrame, table_name: str, limits: dict[str, int]) -> DataFrame:
+    """One row per (row, limited column): ``table_name``, ``column_name``,
+    ``max_length`` and the value's length in characters (Unicode code points)."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(n).alias("max_length"),
+                               F.char_length(F.col(c)).alias("length")) for c, n in limits.items()])
+    return df.select(F.lit(table_name).alias("table_name"), F.explode(cells).alias("cell")).select(
+        "table_name", "cell.column_name", "cell.max_length", "cell.length")
+
+
+def length_report(lengths: DataFrame) -> DataFrame:
+    """Per (table, column): rows over the limit and the longest value.
+
+    The aggregation has a map-side partial step, so each task sends one row
+    per column however large the tables are.
+    """
+    return (lengths.groupBy("table_name", "column_name", "max_length")
+            .agg(F.count_if(F.col("length") > F.col("max_length")).cast("bigint").alias("over_limit"),
+                 F.max("length").cast("int").alias("longest"))
+            .select("table_name", "column_name", F.col("max_length").cast("int").alias("max_length"),
+                    "over_limit", "longest"))

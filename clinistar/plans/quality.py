@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinistar.functions.json import boolean, date, number, present, timestamp
 from clinistar.operators.entries import typed_entries
 from clinistar.operators.quality import (
-    check_nulls, duplicates, length_report, orphans, violations,
+    check_nulls, duplicates, length_report, orphans, text_lengths, violations,
 )
 from clinistar.plans.resources import RESOURCE_TYPES
 
@@ -48,12 +48,18 @@ def _union(frames):
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([duplicates(tables[t], k, t) for t, k in KEYED_TABLES])
+    """Repeated keys of all seven tables in one aggregation: the keys are
+    tagged with their table and counted together, one shuffle in all."""
+    keys = _union([tables[t].select(F.lit(t).alias("table_name"), F.col(k).cast("string").alias("key_value"))
+                   for t, k in KEYED_TABLES])
+    return duplicates(keys, ["table_name", "key_value"])
 
 
 def foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    patients = tables["patient_dim"]
-    return _union([orphans(tables[t], patients, "patient_id", t) for t in FACT_TABLES])
+    """Orphan patient references of all six facts: references are counted per
+    (table, patient) first, then one anti-join against the patient ids."""
+    refs = _union([tables[t].select(F.lit(t).alias("table_name"), "patient_id") for t in FACT_TABLES])
+    return orphans(refs, tables["patient_dim"], ["table_name", "patient_id"], "patient_id")
 
 
 def age_violations(patients: DataFrame) -> DataFrame:
@@ -62,10 +68,17 @@ def age_violations(patients: DataFrame) -> DataFrame:
 
 
 def column_lengths(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = [length_report(tables["patient_dim"], "patient_dim", PATIENT_LIMITS)]
-    for t in FACT_TABLES:
-        frames.append(length_report(tables[t], t, fact_limits(t, tables[t].columns)))
-    return _union(frames)
+    """Over-long values per limited column of the seven tables, one aggregation."""
+    limits = {"patient_dim": PATIENT_LIMITS}
+    limits.update({t: fact_limits(t, tables[t].columns) for t in FACT_TABLES})
+    report = length_report(_union([text_lengths(tables[t], t, lim) for t, lim in limits.items()]))
+    # Every listed column gets a row, also when its table is empty.
+    spark = tables["patient_dim"].sparkSession
+    listed = spark.createDataFrame([(t, c, n) for t, lim in limits.items() for c, n in lim.items()],
+                                   "table_name string, column_name string, max_length int")
+    return (listed.join(report.drop("max_length"), ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", "max_length",
+                    F.coalesce("over_limit", F.lit(0)).cast("bigint").alias("over_limit"), "longest"))
 
 
 # Typed fields whose conversion can fail:
