@@ -53,12 +53,13 @@ def record_rejects(rejects: DataFrame, warehouse: Warehouse, name: str = LANDING
     fresh.select(*keys).write.mode("append").parquet(path)
 
 
-def ingest(landed: DataFrame, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+def ingest(landed: DataFrame, raw: DataFrame, warehouse: Warehouse, line_mode: bool = False) -> DataFrame:
     """Append the new landed files' documents to the raw layer.
 
+    With ``line_mode`` files are newline-delimited, one bundle per line.
     Returns the appended documents, with entries as variants.
     """
-    prepared = prepare_load(new_files(landed, raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = prepare_load(new_files(landed, raw), line_mode=line_mode).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = raw_batch_path(warehouse, _batch_id())
         to_raw_storage(loaded_documents(prepared)).write.mode("errorifexists").parquet(batch)

@@ -66,38 +66,63 @@ def with_hash(files: DataFrame) -> DataFrame:
     return files.withColumn("file_hash", F.md5(F.col("content")))
 
 
-def _document(content: Column) -> Column:
-    """The content parsed as one JSON value, ignoring one leading byte-order
-    mark; NULL when it is not exactly one JSON value (truncated, empty, or
-    several values such as newline-delimited documents).
+def _without_bom(content: Column) -> Column:
+    return F.when(content.startswith(_BOM), F.substring(content, 2, 1 << 30)).otherwise(content)
+
+
+def _one_value(text: Column) -> Column:
+    """``text`` parsed as exactly one JSON value, else NULL (truncated, empty,
+    or several values).
 
     The parser stops after the first value, so the text is parsed inside an
     array: one value gives an array of exactly one element, anything else an
     error or another size."""
-    stripped = F.when(content.startswith(_BOM), F.substring(content, 2, 1 << 30)).otherwise(content)
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("\n]"))),
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]"))),
                                 "$", "array<variant>")
     return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
+def _document(content: Column) -> Column:
+    """The content parsed as one JSON value, ignoring one leading byte-order
+    mark; NULL when it is not exactly one JSON value."""
+    return _one_value(_without_bom(content))
+
+
+def _lines(content: Column) -> Column:
+    """Newline-delimited content: each non-blank line parsed as one value
+    (NULL for a line that is not one JSON value)."""
+    lines = F.filter(F.split(_without_bom(content), r"\r?\n"), lambda x: F.trim(x) != "")
+    return F.transform(lines, _one_value)
+
+
 def _documents(doc: Column) -> Column:
     """A top-level array's elements, else the value as the only document."""
     return F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(doc))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per parsed file (``doc`` NULL when unparsable)."""
-    return files.withColumn("doc", _document(F.col("content")))
+def parse_files(files: DataFrame, line_mode: bool = False) -> DataFrame:
+    """One row per parsed file.
+
+    By default ``doc`` is the file's one JSON value (NULL when unparsable).
+    In line mode (newline-delimited files) ``doc`` holds one parsed value per
+    non-blank line, and a file is never unparsable as a whole.
+    """
+    content = F.col("content")
+    if line_mode:
+        return files.withColumn("doc", _lines(content))
+    return files.withColumn("doc", _document(content))
 
 
-def split_documents(parsed: DataFrame) -> DataFrame:
+def split_documents(parsed: DataFrame, line_mode: bool = False) -> DataFrame:
     """One row per bundle document of each parsable file.
 
-    ``doc_row`` is numbered from 1 in file order; an empty array gives none.
+    ``doc_row`` is numbered from 1 in file order (lines in line mode, where a
+    line that is not JSON gives a NULL document); an empty array gives none.
     """
     keep = [c for c in parsed.columns if c not in ("doc", "content")]
+    docs = F.col("doc") if line_mode else _documents(F.col("doc"))
     return (parsed.where(F.col("doc").isNotNull())
-            .select(*keep, F.posexplode(_documents(F.col("doc"))).alias("doc_pos", "document"))
+            .select(*keep, F.posexplode(docs).alias("doc_pos", "document"))
             .withColumn("doc_row", (F.col("doc_pos") + 1).cast("int"))
             .drop("doc_pos"))
 
@@ -110,7 +135,8 @@ def bundle_root(documents: DataFrame) -> DataFrame:
     has_entry = entry.isNotNull() & ~F.is_variant_null(entry)
     b_type = string_only(doc, "$.type")
     b_rtype = string_only(doc, "$.resourceType")
-    reason = (F.when(b_type.isNull(), F.lit("missing type"))
+    reason = (F.when(doc.isNull(), F.lit("unparsable"))
+              .when(b_type.isNull(), F.lit("missing type"))
               .when(b_rtype.isNull(), F.lit("missing resourceType"))
               .when(~has_entry, F.lit("missing entry")))
     return (documents
@@ -158,13 +184,15 @@ def new_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
     return cur.join(loaded_keys(raw), ["path", "file_hash"], "left_anti")
 
 
-def prepare_load(todo: DataFrame, ts_column: str = "modified_at") -> DataFrame:
+def prepare_load(todo: DataFrame, ts_column: str = "modified_at", line_mode: bool = False) -> DataFrame:
     """Parse files to load into documents with a verdict.
 
     One row per unparsable file (``doc_row`` NULL, reason 'unparsable') and
-    one per document (reason NULL when it loads).
+    one per document (reason NULL when it loads). In line mode each line is a
+    document, and a line that is not JSON is rejected as 'unparsable'.
     """
-    parsed = parse_files(todo.select("path", "file_hash", F.col(ts_column).alias("stg_ts"), "content"))
+    parsed = parse_files(todo.select("path", "file_hash", F.col(ts_column).alias("stg_ts"), "content"),
+                         line_mode)
     unparsable = (parsed.where(F.col("doc").isNull())
                   .select("path", "file_hash", "stg_ts",
                           F.lit(None).cast("int").alias("doc_row"),
@@ -172,7 +200,7 @@ def prepare_load(todo: DataFrame, ts_column: str = "modified_at") -> DataFrame:
                           F.lit(None).cast("string").alias("resource_type"),
                           F.lit(None).cast("array<variant>").alias("entry"),
                           F.lit("unparsable").alias("reason")))
-    docs = bundle_root(split_documents(parsed)).drop("document")
+    docs = bundle_root(split_documents(parsed, line_mode)).drop("document")
     return docs.unionByName(unparsable)
 
 
@@ -194,9 +222,9 @@ def rejected_documents(prepared: DataFrame) -> DataFrame:
                     "reason"))
 
 
-def landed_rejects(landed: DataFrame, raw: DataFrame) -> DataFrame:
+def landed_rejects(landed: DataFrame, raw: DataFrame, line_mode: bool = False) -> DataFrame:
     """What a load of the new files must reject, with the reason."""
-    return rejected_documents(prepare_load(new_files(landed, raw)))
+    return rejected_documents(prepare_load(new_files(landed, raw), line_mode=line_mode))
 
 
 def to_raw_storage(docs: DataFrame) -> DataFrame:

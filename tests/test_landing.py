@@ -201,3 +201,18 @@ def test_only_one_json_value_parses(spark):
 def dt_now():
     import datetime as dt
     return dt.datetime(2023, 1, 1)
+
+
+def test_line_mode_reads_one_bundle_per_line(spark, scratch_dir):
+    from clinistar.sources.landing import loaded_documents, prepare_load, rejected_documents, with_hash
+    # Made-up newline-delimited file: two bundles, a blank line and a broken line.
+    bundle = {"resourceType": "Bundle", "type": "collection", "entry": [{"resource": {"resourceType": "Patient"}}]}
+    text = json.dumps(bundle) + "\n\n" + json.dumps(bundle) + "\r\n" + '{"broken": \n'
+    import datetime as dt
+    files = with_hash(spark.createDataFrame([("landing/x.ndjson", text, len(text), dt.datetime(2023, 1, 1))],
+                                            "path string, content string, length bigint, modified_at timestamp_ntz"))
+    prepared = prepare_load(files, line_mode=True)
+    assert sorted(r.stg_file_row for r in loaded_documents(prepared).collect()) == [1, 2]
+    assert [(r.stg_file_row, r.reason) for r in rejected_documents(prepared).collect()] == [(3, "unparsable")]
+    # Without line mode the same file is one unparsable document.
+    assert [(r.stg_file_row, r.reason) for r in rejected_documents(prepare_load(files)).collect()] == [(None, "unparsable")]
