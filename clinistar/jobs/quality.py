@@ -90,7 +90,8 @@ def _length_sql(t: str, limits: dict[str, int]) -> str:
 
 
 _LIMITS = {
-    "patient_dim": quality.PATIENT_LIMITS,
+    "patient_dim": {"patient_id": 100, "gender": 10, "race": 50, "ethnicity": 50, "marital_status": 20,
+                    "city": 50, "state": 50, "postal_code": 10, "file_name": 100},
     "encounter_fact": {"encounter_id": 36, "patient_id": 100, "event_tracker": 100, "type": 100, "status": 50},
     "condition_fact": {"condition_id": 36, "patient_id": 100, "type": 100},
     "immunization_fact": {"immunization_id": 36, "patient_id": 100, "event_tracker": 100, "type": 100},

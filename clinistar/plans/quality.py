@@ -13,6 +13,7 @@ from clinistar.operators.quality import (
     check_nulls, duplicates, length_report, orphans, text_lengths, violations,
 )
 from clinistar.plans.resources import RESOURCE_TYPES
+from clinistar.plans.star import SPECS
 
 # Stored tables checked, with the key each is meant to be unique on.
 KEYED_TABLES = (
@@ -26,21 +27,19 @@ KEYED_TABLES = (
 )
 FACT_TABLES = tuple(t for t, _ in KEYED_TABLES[1:])
 
-# Declared text limits of the stored tables.
-PATIENT_LIMITS = {"patient_id": 100, "gender": 10, "race": 50, "ethnicity": 50,
-                  "marital_status": 20, "city": 50, "state": 50, "postal_code": 10,
-                  "file_name": 100}
+# Star table whose declared schema each stored table follows.
+STORED_AS = {"patient_dim": "dim.patient", "encounter_fact": "fact.encounter",
+             "condition_fact": "fact.condition", "immunization_fact": "fact.immunization",
+             "observation_fact": "fact.observation", "procedure_fact": "fact.procedure",
+             "diagnostic_fact": "fact.diagnostic"}
 
 
-def fact_limits(table: str, columns: list[str]) -> dict[str, int]:
-    key = dict(KEYED_TABLES)[table]
-    limits = {key: 36, "patient_id": 100}
-    if "event_tracker" in columns:
-        limits["event_tracker"] = 100
-    limits["type"] = 100
-    if table == "encounter_fact":
-        limits["status"] = 50
-    return limits
+def declared_limits(table: str) -> dict[str, int]:
+    """Declared text length limits of a stored table's columns."""
+    return {c.name: c.max_length for c in SPECS[STORED_AS[table]].columns if c.max_length}
+
+
+PATIENT_LIMITS = declared_limits("patient_dim")
 
 
 def _union(frames):
@@ -69,8 +68,7 @@ def age_violations(patients: DataFrame) -> DataFrame:
 
 def column_lengths(tables: dict[str, DataFrame]) -> DataFrame:
     """Over-long values per limited column of the seven tables, one aggregation."""
-    limits = {"patient_dim": PATIENT_LIMITS}
-    limits.update({t: fact_limits(t, tables[t].columns) for t in FACT_TABLES})
+    limits = {t: declared_limits(t) for t, _ in KEYED_TABLES}
     report = length_report(_union([text_lengths(tables[t], t, lim) for t, lim in limits.items()]))
     # Every listed column gets a row, also when its table is empty.
     spark = tables["patient_dim"].sparkSession
