@@ -38,10 +38,14 @@ def json_kind(v, path: str = "$") -> Column:
     return F.schema_of_variant(node(v, path))
 
 
-def _drop_tokens(s: Column) -> Column:
+def null_tokens(s: Column) -> Column:
+    """The text with the null tokens turned into NULL."""
     return F.when(~s.isin(*NULL_TOKENS), s)
 
 
+_drop_tokens = null_tokens
+
+
 def text(v, path: str) -> Column:
     """The value at ``path`` as text; the null tokens become NULL.
 

@@ -156,3 +156,20 @@ def star_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     ])
     return (grid.join(found, ["check_name", "table_name"], "left")
             .select("check_name", "table_name", F.coalesce(F.col("findings"), F.lit(0)).cast("bigint").alias("findings")))
+
+
+class FailedCastsError(ValueError):
+    """Raised by :func:`require_clean_casts` when typed conversions failed."""
+
+
+def require_clean_casts(raw: DataFrame) -> None:
+    """Strict mode: raise if any present raw value fails its typed conversion.
+
+    Extraction is lenient by default (a bad value becomes NULL and is counted
+    by :func:`failed_casts`); a pipeline that must not load such values runs
+    this first. Only the failing (resource, field) counts reach the driver.
+    """
+    bad = failed_casts(raw).where(F.col("failed") > 0).collect()
+    if bad:
+        detail = ", ".join(f"{r.resource_type}.{r.column_name}: {r.failed}" for r in bad)
+        raise FailedCastsError(f"values failed their typed conversion: {detail}")

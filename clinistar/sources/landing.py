@@ -171,6 +171,11 @@ def scan_json(landed: DataFrame) -> DataFrame:
     return good.unionByName(bad)
 
 
+def scan_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Query the JSON files of a landing folder in place (see :func:`scan_json`)."""
+    return scan_json(read_landing(spark, root))
+
+
 def loaded_keys(raw: DataFrame) -> DataFrame:
     """(file name, content hash) pairs already in the raw layer."""
     return raw.select(F.col("stg_file_name").alias("path"),
@@ -235,7 +240,7 @@ def to_raw_storage(docs: DataFrame) -> DataFrame:
 __all__ = [
     "LANDED_COLUMNS", "RAW_COLUMNS", "REJECT_COLUMNS", "NULL_TOKENS",
     "read_landing", "list_files", "current_files", "with_hash", "parse_files",
-    "split_documents", "bundle_root", "scan_json", "loaded_keys", "new_files",
+    "split_documents", "bundle_root", "scan_json", "scan_folder", "loaded_keys", "new_files",
     "prepare_load", "loaded_documents", "rejected_documents", "landed_rejects",
     "to_raw_storage",
 ]

@@ -112,3 +112,17 @@ def test_failed_casts_and_entries_match_model(spark, data_root):
     assert sorted(got) == sorted(want)
     ents = raw.bundle_entries(spark, tables).collect()
     assert len(ents) == len(entries)
+
+
+def test_strict_mode_raises_on_failed_casts(spark):
+    import pytest
+    from clinistar.plans.quality import FailedCastsError, require_clean_casts
+    # Made-up entries: one clean patient, one with a birth date that is not a date.
+    good = {"resource": {"resourceType": "Patient", "id": "a", "birthDate": "1990-01-01"}}
+    bad = {"resource": {"resourceType": "Patient", "id": "b", "birthDate": "junk"}}
+    schema = "stg_file_name string, stg_file_row int, stg_ts timestamp_ntz, entry array<string>"
+    clean = spark.createDataFrame([("f", 1, dt.datetime(2023, 1, 1), [json.dumps(good)])], schema)
+    dirty = spark.createDataFrame([("f", 1, dt.datetime(2023, 1, 1), [json.dumps(good), json.dumps(bad)])], schema)
+    require_clean_casts(clean)
+    with pytest.raises(FailedCastsError, match="Patient.dob: 1"):
+        require_clean_casts(dirty)
