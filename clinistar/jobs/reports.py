@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clinistar.jobs.common import table, warehouse_for
 from clinistar.operators.entries import typed_entries
 from clinistar.plans.star import extract, latest_source
+from clinistar.session import materialize
 from clinistar.plans import reports
 from clinistar.plans.demographics import top_by_demographic
 from clinistar.plans.forecast import forecast_volumes
@@ -227,8 +228,9 @@ UNION ALL SELECT 'encounters_by_month', (SELECT count(*) FROM ({ENCOUNTERS_BY_MO
 def medication_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prescriptions per medication and the condition type they treat, from
     the latest version of each event in the raw bundles."""
-    entries = typed_entries(table(spark, tables_dir, "raw_bundles")).where(
-        "resource_type IN ('MedicationRequest', 'Condition')")
+    # Both extractors read the same parsed entries: parse the raw layer once.
+    entries = materialize(typed_entries(table(spark, tables_dir, "raw_bundles")).where(
+        "resource_type IN ('MedicationRequest', 'Condition')"))
     meds = latest_source(extract(entries, "med_req", from_entries=True), "med_req")
     conds = latest_source(extract(entries, "condition", from_entries=True), "condition")
     return reports.medication_reasons(meds, conds)

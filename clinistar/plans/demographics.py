@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from clinistar.operators.skew import HOT_SHARE, hot_keys, salted_join
 from clinistar.operators.topk import top_k_json
+from clinistar.session import materialize
 
 DEMOGRAPHIC_COLUMNS = ("age", "gender", "city", "state", "race", "ethnicity")
 INVALID_COLUMN = "Invalid demographic column"
@@ -122,7 +123,9 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
               "none": I["c"] * T["p"] + N["c"] * I["p"], "out": I["c"] * T["p"] + N["c"] * I["p"]},
     }
     stat_cols = [f"{x}{s}" for s in SIDES for x in "INT"]
-    stats = stats.select("patient_id", *stat_cols, has_rows.alias("has_rows"))
+    # One row per patient, read by the group test and all three sides: it is
+    # computed once and saved instead of being recomputed from the facts.
+    stats = materialize(stats.select("patient_id", *stat_cols, has_rows.alias("has_rows")))
 
     # Patients holding a large share of the events are spread over several
     # tasks in the two patient-keyed joins below (a bounded list of keys).
@@ -156,7 +159,8 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
         counts = (salted_join(kept, members, "patient_id", hot, "event_id")
                   .select("demographic", "type", "event_id").distinct()
                   .groupBy("demographic", "type").agg(F.count("*").alias("n")))
-        top = top_k_json(counts, "demographic", "type", "n", k, alias=out)
-        result = result.join(top, result["demographic"].eqNullSafe(top["demographic"]), "left").drop(top["demographic"])
+        top = top_k_json(counts, "demographic", "type", "n", k, alias=out).withColumnRenamed("demographic", "_group")
+        result = (result.join(top, F.col("demographic").eqNullSafe(F.col("_group")), "left")
+                  .drop("_group"))
     return result.select("demographic", *[F.coalesce(F.col(out), F.lit("[]")).alias(out)
                                           for out, _, _ in SIDES.values()])

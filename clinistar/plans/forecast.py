@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinistar.session import materialize
+
 FORECAST_SCHEMA = ("encounter_type string, month string, forecast_encounters double, "
                    "trend double, seasonal double")
 
@@ -39,7 +41,8 @@ def monthly_volumes(encounters: DataFrame) -> DataFrame:
 def forecast_volumes(encounters: DataFrame, horizon: int = 12, history_months: int = 36) -> DataFrame:
     """Forecast encounters per type for the ``horizon`` months after the last
     month with any encounter."""
-    volumes = monthly_volumes(encounters)
+    # The monthly counts are small (types x months) and read five times below.
+    volumes = materialize(monthly_volumes(encounters))
     last = volumes.agg(F.max("t").alias("t")).first()["t"]  # one scalar
     spark = encounters.sparkSession
     if last is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock times in UTC, adaptive execution
 # with skew splitting for the patient-keyed joins, and no web UI.
@@ -48,16 +48,25 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_dir(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's checkpoint directory for staged tables.
-
-    The checkpoint directory is read from the session; only when it is unset is
-    one placed under the warehouse root.
-    """
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's checkpoint directory, read from the session; only when it
+    is unset is one placed under the warehouse root."""
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
-        base = warehouse_root(spark) + "/_checkpoints"
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+        sc.setCheckpointDir(warehouse_root(spark) + "/_checkpoints")
+        base = sc.getCheckpointDir()
+    return base.rstrip("/")
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A fresh folder under the checkpoint directory for staged tables."""
+    return f"{checkpoint_dir(spark)}/stage-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the checkpoint directory, so a plan
+    that reads it several times does not recompute it, and its lineage is cut.
+    Meant for small or mid-sized intermediates (aggregates, staged entries)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

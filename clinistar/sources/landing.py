@@ -114,17 +114,23 @@ def parse_files(files: DataFrame, line_mode: bool = False) -> DataFrame:
 
 
 def split_documents(parsed: DataFrame, line_mode: bool = False) -> DataFrame:
-    """One row per bundle document of each parsable file.
+    """One row per bundle document, in a single pass over the parsed files.
 
     ``doc_row`` is numbered from 1 in file order (lines in line mode, where a
     line that is not JSON gives a NULL document); an empty array gives none.
+    An unparsable file gives one row with ``file_parsed`` false and NULL
+    ``doc_row`` and ``document``.
     """
     keep = [c for c in parsed.columns if c not in ("doc", "content")]
-    docs = F.col("doc") if line_mode else _documents(F.col("doc"))
-    return (parsed.where(F.col("doc").isNotNull())
-            .select(*keep, F.posexplode(docs).alias("doc_pos", "document"))
-            .withColumn("doc_row", (F.col("doc_pos") + 1).cast("int"))
-            .drop("doc_pos"))
+    doc = F.col("doc")
+    docs = doc if line_mode else _documents(doc)
+    unparsable = F.array(F.lit(None).cast("variant"))
+    return (parsed.select(*keep, doc.isNotNull().alias("file_parsed"),
+                          F.posexplode(F.when(doc.isNull(), unparsable).otherwise(docs))
+                          .alias("doc_pos", "document"))
+            .select(*keep, "file_parsed",
+                    F.when(F.col("file_parsed"), F.col("doc_pos") + 1).cast("int").alias("doc_row"),
+                    "document"))
 
 
 def bundle_root(documents: DataFrame) -> DataFrame:
@@ -153,22 +159,15 @@ def scan_json(landed: DataFrame) -> DataFrame:
     ``entry_count`` is the size of an ``entry`` array, 1 for any other value,
     NULL when missing or JSON null.
     """
-    parsed = parse_files(current_files(landed))
-    bad = (parsed.where(F.col("doc").isNull())
-           .select("path", F.lit(None).cast("int").alias("doc_row"), F.lit(False).alias("parsed"),
-                   F.lit(None).cast("string").alias("type"),
-                   F.lit(None).cast("string").alias("resource_type"),
-                   F.lit(None).cast("int").alias("entry_count")))
-    docs = split_documents(parsed.select("path", "doc"))
+    docs = split_documents(parse_files(current_files(landed).select("path", "content")))
     d = F.col("document")
     entry = node(d, "$.entry")
     count = (F.when(entry.isNull() | F.is_variant_null(entry), F.lit(None))
              .otherwise(F.coalesce(F.size(F.try_variant_get(entry, "$", "array<variant>")), F.lit(1))))
-    good = docs.select("path", "doc_row", F.lit(True).alias("parsed"),
+    return docs.select("path", "doc_row", F.col("file_parsed").alias("parsed"),
                        text(d, "$.type").alias("type"),
                        text(d, "$.resourceType").alias("resource_type"),
                        count.cast("int").alias("entry_count"))
-    return good.unionByName(bad)
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -198,15 +197,7 @@ def prepare_load(todo: DataFrame, ts_column: str = "modified_at", line_mode: boo
     """
     parsed = parse_files(todo.select("path", "file_hash", F.col(ts_column).alias("stg_ts"), "content"),
                          line_mode)
-    unparsable = (parsed.where(F.col("doc").isNull())
-                  .select("path", "file_hash", "stg_ts",
-                          F.lit(None).cast("int").alias("doc_row"),
-                          F.lit(None).cast("string").alias("type"),
-                          F.lit(None).cast("string").alias("resource_type"),
-                          F.lit(None).cast("array<variant>").alias("entry"),
-                          F.lit("unparsable").alias("reason")))
-    docs = bundle_root(split_documents(parsed, line_mode)).drop("document")
-    return docs.unionByName(unparsable)
+    return bundle_root(split_documents(parsed, line_mode)).drop("document", "file_parsed")
 
 
 def loaded_documents(prepared: DataFrame) -> DataFrame:
