@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # JSON objects repeating a key parse with the last value instead of failing.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Checkpointed intermediates are deleted once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 WAREHOUSE_CONF = "clinistar.warehouse.dir"
