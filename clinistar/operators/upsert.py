@@ -62,7 +62,11 @@ def observed_upsert(target: DataFrame, source: DataFrame, key: str, evolve: bool
             cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
             combined = flagged.select(*cast, "_matched", F.lit(True).alias("_from_source"))
     else:
-        known = (target.where(F.col(key).isNotNull()).select(key).distinct()
+        # Keys of the source that the target holds. The target is first
+        # semi-joined with the source keys, so only matching keys are
+        # deduplicated; when the source is small, adaptive execution broadcasts
+        # its keys and the target is filtered where it is read, unshuffled.
+        known = (target.join(source.select(key), key, "left_semi").select(key).distinct()
                  .withColumn("_matched", F.lit(True)))
         flagged = source.join(known, key, "left")
         kept = (target.join(source.select(key), on=key, how="left_anti")
