@@ -181,11 +181,24 @@ def loaded_keys(raw: DataFrame) -> DataFrame:
                       F.col("stg_file_hash").alias("file_hash")).distinct()
 
 
+def not_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """The ``files`` (path, file_hash, ...) whose (path, hash) the raw layer
+    does not hold.
+
+    The raw layer's keys are first narrowed to those of ``files``: when the
+    files are few (an incremental run), adaptive execution broadcasts their
+    keys into the raw scan, so the raw layer is filtered where it is read and
+    never shuffled in full."""
+    keys = ["path", "file_hash"]
+    raw_keys = raw.select(F.col("stg_file_name").alias("path"), F.col("stg_file_hash").alias("file_hash"))
+    seen = raw_keys.join(files.select(*keys), keys, "left_semi")
+    return files.join(seen, keys, "left_anti")
+
+
 def new_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
     """Current files whose (path, hash) is not yet in the raw layer: new names,
     or known names with changed content."""
-    cur = with_hash(current_files(landed))
-    return cur.join(loaded_keys(raw), ["path", "file_hash"], "left_anti")
+    return not_loaded(with_hash(current_files(landed)), raw)
 
 
 def prepare_load(todo: DataFrame, ts_column: str = "modified_at", line_mode: bool = False) -> DataFrame:
@@ -231,7 +244,7 @@ def to_raw_storage(docs: DataFrame) -> DataFrame:
 __all__ = [
     "LANDED_COLUMNS", "RAW_COLUMNS", "REJECT_COLUMNS", "NULL_TOKENS",
     "read_landing", "list_files", "current_files", "with_hash", "parse_files",
-    "split_documents", "bundle_root", "scan_json", "scan_folder", "loaded_keys", "new_files",
+    "split_documents", "bundle_root", "scan_json", "scan_folder", "loaded_keys", "not_loaded", "new_files",
     "prepare_load", "loaded_documents", "rejected_documents", "landed_rejects",
     "to_raw_storage",
 ]

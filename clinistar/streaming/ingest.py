@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from clinistar.sources.paths import read_parquet_if_exists
 from clinistar.sources.landing import (
-    RAW_COLUMNS, loaded_documents, loaded_keys, prepare_load, rejected_documents,
+    RAW_COLUMNS, loaded_documents, not_loaded, prepare_load, rejected_documents,
     to_raw_storage,
 )
 
@@ -54,7 +54,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw: DataFrame, sink: str, rej
     landings = (batch.withColumn("file_hash", F.md5("content"))
                 .groupBy("path", "file_hash")
                 .agg(F.min("modified_at").alias("modified_at"), F.any_value("content").alias("content")))
-    landings = landings.join(loaded_keys(raw), ["path", "file_hash"], "left_anti").persist()
+    landings = not_loaded(landings, raw).persist()
     try:
         # Every version seen is logged with its earliest landing in this batch;
         # readers take the earliest over all batches as the version's stg_ts.
