@@ -216,3 +216,14 @@ def test_line_mode_reads_one_bundle_per_line(spark, scratch_dir):
     assert [(r.stg_file_row, r.reason) for r in rejected_documents(prepared).collect()] == [(3, "unparsable")]
     # Without line mode the same file is one unparsable document.
     assert [(r.stg_file_row, r.reason) for r in rejected_documents(prepare_load(files)).collect()] == [(None, "unparsable")]
+
+
+def test_not_loaded_compares_name_and_content(spark):
+    from clinistar.sources.landing import not_loaded
+    files = spark.createDataFrame([("a", "h1"), ("a", "h2"), ("b", "h1"), ("c", None)],
+                                  "path string, file_hash string")
+    raw = spark.createDataFrame([("a", "h1"), ("a", "h1"), ("b", "h9"), ("z", "h1")],
+                                "stg_file_name string, stg_file_hash string")
+    got = sorted((r.path, r.file_hash) for r in not_loaded(files, raw).collect())
+    # 'a' with new content and 'b' under another hash still need loading.
+    assert got == [("a", "h2"), ("b", "h1"), ("c", None)]
