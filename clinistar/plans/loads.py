@@ -33,14 +33,15 @@ REJECTS_TABLE = "raw.rejects"
 REJECTS_SCHEMA = ("stg_file_name string, stg_file_row int, stg_file_hash string, "
                   "reason string, entry_pos int")
 
-# Threads used to submit independent Spark jobs of one load at once.
+# Threads used to submit independent Spark jobs of one load at once
+# (session conf ``clinistar.load.parallelJobs`` overrides it).
 PARALLEL_JOBS = 8
 # Hash buckets each resource type's staged entries are spread over.
 STAGE_SPREAD = 64
 
 
-def _parallel(fn, items):
-    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+def _parallel(fn, items, workers: int = PARALLEL_JOBS):
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(fn, items))
 
 
@@ -110,7 +111,8 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
         latest_source(extract(staged, resource, as_of, from_entries=True), resource).write.parquet(path)
         return resource, path
 
-    latest = dict(_parallel(stage_latest, list(RESOURCE_TYPES)))
+    workers = int(spark.conf.get("clinistar.load.parallelJobs", str(PARALLEL_JOBS)))
+    latest = dict(_parallel(stage_latest, list(RESOURCE_TYPES), workers))
     sources = {r: spark.read.parquet(p) for r, p in latest.items()}
     phase("latest versions staged")
 
@@ -121,7 +123,7 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
         path = warehouse.write_version(result, table.name)
         return table.name, (path, dict(observed.get), result.schema)
 
-    written = dict(_parallel(write, list(STAR_TABLES)))
+    written = dict(_parallel(write, list(STAR_TABLES), workers))
     versions = {name: w[0] for name, w in written.items()}
     schemas = {name: w[2] for name, w in written.items()}
     summary = [(t.name, written[t.name][1]["rows_inserted"], written[t.name][1]["rows_updated"],
