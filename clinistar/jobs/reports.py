@@ -234,3 +234,11 @@ def medication_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     meds = latest_source(extract(entries, "med_req", from_entries=True), "med_req")
     conds = latest_source(extract(entries, "condition", from_entries=True), "condition")
     return reports.medication_reasons(meds, conds)
+
+
+def care_plan_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned activities per care plan type and activity status, from the
+    latest version of each care plan in the raw bundles."""
+    entries = typed_entries(table(spark, tables_dir, "raw_bundles")).where("resource_type = 'CarePlan'")
+    plans = latest_source(extract(entries, "care_plan", from_entries=True), "care_plan")
+    return reports.care_plan_activities(plans)

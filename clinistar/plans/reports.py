@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinistar.functions.json import text
 from clinistar.functions.numeric import percent
 from clinistar.functions.time import month_label
 
@@ -107,3 +108,16 @@ def medication_reasons(med_requests: DataFrame, conditions: DataFrame) -> DataFr
             .agg(F.count_distinct("med_req_id").alias("prescriptions"),
                  F.count_distinct("patient_id").alias("patients"))
             .orderBy(F.col("prescriptions").desc()))
+
+
+def care_plan_activities(care_plans: DataFrame) -> DataFrame:
+    """Planned activities per care plan type and activity status.
+
+    Input is the latest version of each care plan; each element of its
+    ``details`` (the plan's activities) is one activity, whose status is
+    ``detail.status`` (NULL when missing). Counts activities and distinct plans.
+    """
+    acts = care_plans.select("care_plan_id", "care_plan_type", F.explode("details").alias("activity"))
+    return (acts.groupBy("care_plan_type", text("activity", "$.detail.status").alias("activity_status"))
+            .agg(F.count("*").alias("activities"), F.count_distinct("care_plan_id").alias("care_plans"))
+            .orderBy(F.col("activities").desc()))

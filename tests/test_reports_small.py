@@ -218,3 +218,27 @@ def test_medication_reasons_match_model(spark, data_root):
     want = sorted(((k[0], k[1], len(v[0]), len(v[1])) for k, v in groups.items()), key=repr)
     got = sorted(map(tuple, medication_reasons(spark, tables).collect()), key=repr)
     assert got == want
+
+
+def test_care_plan_activities_match_model(spark, data_root):
+    import pyarrow.parquet as pq
+    from clinistar.jobs.reports import care_plan_activities
+    from tests.extract_model import TOKENS, get, model_rows
+    tables = f"{data_root}/odd"
+    raw = pq.read_table(f"{tables}/raw_bundles.parquet").to_pylist()
+    order = ("stg_ts", "stg_file_name", "stg_file_row", "entry_pos")
+    latest = {}
+    for r in model_rows(raw, "care_plan"):
+        k = r["care_plan_id"]
+        if k is not None and (k not in latest or tuple(r[o] for o in order) > tuple(latest[k][o] for o in order)):
+            latest[k] = r
+    groups = defaultdict(lambda: [0, set()])
+    for plan in latest.values():
+        for act in plan["details"] or []:
+            status = get(act, "detail.status")
+            status = None if not isinstance(status, str) or status in TOKENS else status
+            g = groups[(plan["care_plan_type"], status)]
+            g[0] += 1
+            g[1].add(plan["care_plan_id"])
+    want = sorted(((k[0], k[1], v[0], len(v[1])) for k, v in groups.items()), key=repr)
+    assert sorted(map(tuple, care_plan_activities(spark, tables).collect()), key=repr) == want
