@@ -14,7 +14,7 @@ JOBS = [raw.clean_patient, raw.clean_observation, raw.bundle_entries, landing.sc
         landing.landed_rejects, reports.patient_summary, reports.demographic_top_by_dates,
         reports.demographic_top_by_condition, reports.encounter_volume_forecast, quality.check_failed_casts,
         quality.check_foreign_keys, quality.check_column_lengths, governance.encounter_as_of,
-        governance.mask_ssn, reports.medication_reasons]
+        governance.mask_ssn, reports.medication_reasons, reports.care_plan_activities, landing.load_rejects]
 
 
 def _plan(df) -> str:
