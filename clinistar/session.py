@@ -41,12 +41,12 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder for published tables.
 
     ``clinistar.warehouse.dir`` in the session conf when set, else the
-    ``CLINISTAR_WAREHOUSE_DIR`` environment variable, else a ``clinistar``
-    folder in the session's SQL warehouse, which on a cluster is shared storage.
+    ``CLINISTAR_WAREHOUSE_DIR`` environment variable, else a folder of this run
+    in the session's SQL warehouse, which on a cluster is shared storage.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None) or os.environ.get(WAREHOUSE_ENV)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/clinistar"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clinistar/{spark.sparkContext.applicationId}"
     return root.rstrip("/")
 
 
