@@ -11,6 +11,7 @@ to another takes over its answers, so only sets outside them are still compared.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -58,36 +59,45 @@ def _size_groups(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def _block_sums(grams: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sum and number of the sorted hashes in each of ``blocks`` equal ranges."""
-    step = (1 << 64) // blocks + 1
-    edges = np.searchsorted(grams, np.arange(1, blocks, dtype=np.uint64) * np.uint64(step))
-    edges = np.concatenate([[0], edges, [len(grams)]])
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams, dtype=np.uint64)])
-    return sums[edges[1:]] - sums[edges[:-1]], np.diff(edges)
-
+@lru_cache(maxsize=1 << 12)
+def _blocks(group: int, percent: int) -> tuple[int, int]:
+    """How many blocks sets of a size group are cut into, and how many may lie empty.
 
-def _keys(grams: np.ndarray, blocks: int, tag: int, depth: int = 0) -> list[np.ndarray]:
-    """A key for each block. Sets that both lack a block are cut anew by other hashes."""
-    sums, sizes = _block_sums(grams, blocks)
-    salt = mix(np.uint64(tag % (1 << 64)) + np.arange(blocks, dtype=np.uint64))
-    held = (sizes > 0) | (depth == 2)
-    keys = [mix(sums ^ salt)[held]]
-    for own in salt[~held]:
-        keys += _keys(np.sort(mix(grams ^ own)), blocks, int(own), depth + 1)
-    return keys
+    Linked sets differ in fewer n-grams than there are blocks beyond the empty ones,
+    so they share one with n-grams in it. 0 blocks: each n-gram is one.
+    """
+    starts = _size_groups(percent)
+    least, most = int(starts[group - 1]), int(starts[group]) - 1
+    needed = 2 * most * (100 - percent) // (100 + percent) + 1
+    empty = 0
+    while needed > 1:
+        blocks = needed + empty
+        if 2 * blocks > least:
+            return 0, 0
+        expected = blocks * math.exp(-least / blocks)
+        if empty >= expected + 3 * math.sqrt(expected):
+            return blocks, empty
+        empty += 1
+    return 1, 0
 
 
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two different sets have one in common if they are linked."""
-    starts = _size_groups(percent)
-    own = int(np.searchsorted(starts, len(grams), "right"))  # the group's end
+    own = int(np.searchsorted(_size_groups(percent), len(grams), "right"))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams, dtype=np.uint64)])
     found = [np.zeros(0, np.uint64)]
     for group in (own, own + 1):
-        most = int(starts[group]) - 1
-        differ = 2 * most * (100 - percent) // (100 + percent)
-        if differ:
-            found += _keys(grams, differ + 1, group << 32)
+        blocks, may_lack = _blocks(group, percent)
+        if not blocks:
+            found.append(mix(grams + np.uint64(group)))
+        elif blocks > 1:  # else only equal sets are linked
+            step = np.uint64((1 << 64) // blocks + 1)
+            edges = np.searchsorted(grams, np.arange(1, blocks, dtype=np.uint64) * step)
+            edges = np.concatenate([[0], edges, [len(grams)]])
+            keys = mix(sums[edges[1:]] - sums[edges[:-1]] ^ mix((group << 32) + np.arange(blocks, dtype=np.uint64)))
+            held = edges[1:] > edges[:-1]
+            # Two sets that lack more blocks than allowed for may share no other than those.
+            found.append(keys if blocks - held.sum() > may_lack else keys[held])
     return np.concatenate(found)
 
 
