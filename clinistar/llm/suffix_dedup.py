@@ -301,9 +301,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     As :func:`repeat_report` describes; a character cut in the middle goes too.
     """
     @F.udf("string", useArrow=True)
-    def without(text: str, spans: list) -> str:
-        cut, _ = _without(text.encode(), [{"start": s["start"], "windows": s["windows"]} for s in spans])
-        return cut.decode("utf-8", "ignore")
+    def without(text: str | None, spans: list | None) -> str | None:
+        return _without(text.encode(), spans)[0].decode("utf-8", "ignore") if spans else text
 
-    return with_text_replaced(docs, repeated_passages(docs),
-                              F.when(F.col("spans").isNull(), F.col("text")).otherwise(without("text", "spans")))
+    return with_text_replaced(docs, repeated_passages(docs), without("text", "spans"))
