@@ -150,7 +150,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     per length and partition reaches the driver.
     """
     order = ["length", "doc_id", "piece"]
-    placed = materialize(pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Partitioning by range reads its input twice, once for the bounds.
+    placed = materialize(materialize(pieces).repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("place", F.monotonically_increasing_id()))
     # A partition holds a range of lengths, so this is a row for each length and one more for each partition.
     found = (placed.groupBy("length", F.shiftright("place", 33).alias("part"))
