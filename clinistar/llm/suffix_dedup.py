@@ -30,7 +30,7 @@ HASH_BYTES, SORT_BYTES = 2 << 20, 4 << 20
 # Stretches with one anchor beyond which their windows are dealt out singly.
 MANY = 20_000
 
-STRETCHES = "doc_id long, start int, windows int, at int, anchor long, whole long, repeated boolean"
+STRETCHES = "doc_id long, place long, anchor long, whole long, repeated boolean"
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -52,12 +52,13 @@ def _earlier(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> np.n
 def stretches(docs: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
     """The texts' windows in stretches with one anchor: the columns of :data:`STRETCHES`.
 
-    ``at`` is the anchor's place in the stretch; ``repeated`` tells that an equal
-    stretch stands earlier in these same texts.
+    ``place`` packs the stretch's start, its number of windows and where in it the
+    anchor lies. ``repeated`` tells that an equal stretch stands earlier in these
+    same texts; it needs no partner, so any number does as its anchor.
     """
     data, ends = _joined(texts)
     if len(data) < WINDOW:
-        return [np.zeros(0, np.int64)] * 7
+        return [np.zeros(0, np.int64)] * 5
     hashes = PrefixHashes(data)
     at = np.arange(len(data) - ANCHOR + 1)
     grams = mix(hashes.of(at, at + ANCHOR))
@@ -78,20 +79,22 @@ def stretches(docs: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
     begin, anchor, text = inside[first], anchor[first], text[first]
     whole = mix(hashes.of(begin, begin + windows + WINDOW - 1) + (anchor - begin).astype(np.uint64))
     doc, start, anchor_hash = docs[text], begin - (ends[text] - np.diff(ends, prepend=0)[text]), grams[anchor]
-    return [doc, start, windows, anchor - begin, anchor_hash.view(np.int64), whole.view(np.int64),
-            _earlier([anchor_hash, whole], doc, start)]
+    repeated = _earlier([anchor_hash, whole], doc, start)
+    anchor_hash = np.where(repeated, mix(anchor_hash + start.astype(np.uint64) + mix(doc.astype(np.uint64))), anchor_hash)
+    place = start << 16 | windows << 8 | (anchor - begin)
+    return [doc, place, anchor_hash.view(np.int64), whole.view(np.int64), repeated]
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+        types = [*[pa.int64()] * 4, pa.bool_()]
         names = [c.split()[0] for c in STRETCHES.split(", ")]
         for batch in batches:
             for part in steps(batch, most=HASH_BYTES):
                 found = stretches(part.column("doc_id").to_numpy(), [t.encode() for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(found, types)], names=names)
 
-    return docs.where(F.octet_length("text") >= WINDOW).mapInArrow(run, STRETCHES)
+    return docs.where((F.octet_length("text") >= WINDOW) & F.col("doc_id").isNotNull()).mapInArrow(run, STRETCHES)
 
 
 class Suffixes:
@@ -179,8 +182,8 @@ def _cut(docs: DataFrame, unsettled: DataFrame) -> DataFrame:
             for part in steps(batch, most=HASH_BYTES):
                 rows = []
                 for doc, text, cuts in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "cuts"))):
-                    text = text.encode()
-                    for c in cuts:
+                    text = text.encode() if cuts else b""
+                    for c in cuts or []:
                         if not c["many"]:
                             rows.append((doc, c["start"], c["windows"], c["at"], c["anchor"],
                                          text[c["start"]:c["start"] + c["windows"] + WINDOW - 1]))
@@ -194,7 +197,8 @@ def _cut(docs: DataFrame, unsettled: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                                  names=["doc_id", "start", "windows", "at", "anchor", "bytes"])
 
-    return docs.join(wanted, "doc_id").mapInArrow(
+    # An outer join, as the one that cuts the texts: both read the texts as dealt out once.
+    return docs.join(wanted, "doc_id", "left").mapInArrow(
         run, "doc_id long, start int, windows int, at int, anchor long, bytes binary")
 
 
@@ -238,19 +242,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``spans`` holds ``start`` (a byte) and ``windows``, how many neighbouring
     windows from there on are repeated.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    found = (_stretches(texts)
-             # Stretches already known as repeated need no partner; they are dealt out by their place.
-             .withColumn("key", F.when(F.col("repeated"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor")))
-             .repartition("key"))
-    place = F.rank().over(Window.partitionBy("key", "repeated", "whole").orderBy("doc_id", "start"))
-    by_key = Window.partitionBy("key", "repeated")
-    judged = (found.withColumn("place", place)
-              .withColumn("least", F.min("whole").over(by_key)).withColumn("most", F.max("whole").over(by_key))
-              .withColumn("many", F.count("*").over(by_key) > MANY)
-              .withColumn("repeated", F.col("repeated") | (F.col("place") > 1))
+    texts = docs.select("doc_id", "text")
+    found = _stretches(texts).repartition("anchor")
+    rank = F.rank().over(Window.partitionBy("anchor", "repeated", "whole").orderBy("doc_id", "place"))
+    by_anchor = Window.partitionBy("anchor", "repeated")
+    judged = (found.withColumn("rank", rank)
+              .withColumn("least", F.min("whole").over(by_anchor)).withColumn("most", F.max("whole").over(by_anchor))
+              .withColumn("many", F.count("*").over(by_anchor) > MANY)
+              .withColumn("repeated", F.col("repeated") | (F.col("rank") > 1))
               .where("repeated or least != most")
-              .select("doc_id", "start", "windows", "at", "anchor", "repeated", "many"))
+              .select("doc_id", F.shiftright("place", 16).cast("int").alias("start"),
+                      (F.shiftright("place", 8) % 256).cast("int").alias("windows"),
+                      (F.col("place") % 256).cast("int").alias("at"), "anchor", "repeated", "many"))
     judged = materialize(judged)
     sure = judged.where("repeated").select("doc_id", "start", "windows")
     settled = _settle(_cut(texts, judged.where("not repeated")))
