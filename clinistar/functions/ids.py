@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from clinistar.functions.json import text
 
-# Prefixes a FHIR reference may carry in front of a bare patient id.
-REFERENCE_PREFIXES = ("urn:uuid:", "Patient/")
-
 
 def strip_reference(c: Column) -> Column:
     """Drop one leading 'urn:uuid:' or 'Patient/' from a reference."""

@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from clinistar.plans.ingest import read_raw
-from clinistar.session import warehouse_root
+from clinistar.session import RECOMMENDED_CONF, warehouse_root
+from clinistar.sources.paths import read_parquet_if_exists
 from clinistar.sources.tables import read_table
 from clinistar.sources.warehouse import Warehouse
 
@@ -27,6 +28,9 @@ STORED_TARGETS = {
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table, in a session with the settings that results depend on."""
+    for setting in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(setting, RECOMMENDED_CONF[setting])
     return read_table(spark, tables_dir, name)
 
 
@@ -43,8 +47,18 @@ def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse(spark, f"{warehouse_root(spark)}/{base}-{tag}")
 
 
+AUDIT_LOG = "governance.audit_log"
+
+
+def audit_log(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The audit log: the stored rows plus those that loads have appended."""
+    given = table(spark, tables_dir, "audit_log")
+    appended = read_parquet_if_exists(spark, warehouse.path(AUDIT_LOG))
+    return given if appended is None else given.unionByName(appended.select(*given.columns))
+
+
 def raw_layer(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> DataFrame:
     """The raw layer: the stored raw table plus every batch appended since."""
-    given = read_table(spark, tables_dir, "raw_bundles")
+    given = table(spark, tables_dir, "raw_bundles")
     appended = read_raw(warehouse)
     return given if appended is None else given.unionByName(appended)

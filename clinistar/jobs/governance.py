@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinistar.jobs.common import AS_OF, table, warehouse_for
+from clinistar.jobs.common import AS_OF, audit_log, table, warehouse_for
 from clinistar.operators.history import as_of, retention
 from clinistar.plans.governance import audit_history as _audit_history
 from clinistar.plans.governance import mask_columns, patient_ssn, publish_extracts
@@ -32,7 +32,7 @@ def publish_role_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_history(spark: SparkSession, tables_dir: str, schema: str = "dim",
                   name: str = "patient") -> DataFrame:
     """Recorded modifications of one stored table."""
-    return _audit_history(table(spark, tables_dir, "audit_log"), schema, name)
+    return _audit_history(audit_log(spark, tables_dir, warehouse_for(spark, tables_dir)), schema, name)
 
 
 def encounter_as_of(spark: SparkSession, tables_dir: str, at: str = "2023-07-01 00:00:00") -> DataFrame:

@@ -24,8 +24,8 @@ def scan_landed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files a load still has to read: new names or changed content."""
-    return (landing.new_files(table(spark, tables_dir, "landed_files"),
-                              table(spark, tables_dir, "raw_bundles"))
+    return (landing.new_versions(table(spark, tables_dir, "landed_files"),
+                                 table(spark, tables_dir, "raw_bundles"))
             .select("path", "file_hash", "length", "modified_at"))
 
 
@@ -61,10 +61,14 @@ WHERE NOT EXISTS (SELECT 1 FROM raw_bundles r
 
 def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everything a full load sets aside, with the reason: landed files and
-    documents that cannot load, and Patient entries without an id."""
+    documents that cannot load, and Patient entries without an id, in the raw
+    layer or in the files about to join it."""
     raw = table(spark, tables_dir, "raw_bundles")
-    files = landing.landed_rejects(table(spark, tables_dir, "landed_files"), raw)
-    patients = patient_rejects(typed_entries(raw, keep=PROVENANCE + ["stg_file_hash"]))
+    prepared = landing.prepare_load(landing.new_files(table(spark, tables_dir, "landed_files"), raw))
+    files = landing.rejected_documents(prepared)
+    loading = landing.to_raw_storage(landing.loaded_documents(prepared))
+    everything = raw.select(*landing.RAW_COLUMNS).unionByName(loading)
+    patients = patient_rejects(typed_entries(everything, keep=PROVENANCE + ["stg_file_hash"]))
     return (files.withColumn("entry_pos", F.lit(None).cast("int"))
             .unionByName(patients)
             .select("stg_file_name", "stg_file_row", "stg_file_hash", "entry_pos", "reason"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinistar.jobs.common import table, warehouse_for
+from clinistar.jobs.common import AS_OF, table, warehouse_for
 from clinistar.operators.entries import typed_entries
 from clinistar.plans.star import extract, latest_source
 from clinistar.session import materialize
@@ -117,9 +117,9 @@ def analytics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encounter_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 12,
-                              history_months: int = 36) -> DataFrame:
-    """Forecast monthly encounters per encounter type for the next months."""
-    return forecast_volumes(table(spark, tables_dir, "encounter_fact"), horizon, history_months)
+                              end: str = AS_OF) -> DataFrame:
+    """Forecast monthly encounters per encounter type for the months from ``end`` on."""
+    return forecast_volumes(table(spark, tables_dir, "encounter_fact"), horizon, end)
 
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what the

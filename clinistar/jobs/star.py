@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinistar.jobs.common import AS_OF, STORED_TARGETS, raw_layer, stored_targets, table, warehouse_for
+from clinistar.jobs.common import AS_OF, AUDIT_LOG, STORED_TARGETS, raw_layer, stored_targets, table, warehouse_for
 from clinistar.plans.ingest import ingest
 from clinistar.plans.loads import load_single, load_star, write_rejects
 from clinistar.plans.star import SPECS, patient_rejects
@@ -75,7 +75,6 @@ def patient_schema_evolution(spark: SparkSession, tables_dir: str, as_of=AS_OF)
     return spark.read.parquet(path)
 
 
-AUDIT_LOG = "governance.audit_log"
 AUDIT_ACTION = "Data modification action"
 
 

@@ -39,7 +39,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str,
     kept = target.join(keys, on=key, how="left_anti")
     if evolve:
         return kept.unionByName(source, allowMissingColumns=True)
-    cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+    cast = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in target.schema.fields]
     return kept.unionByName(source.select(*cast))
 
 
@@ -59,7 +59,7 @@ def observed_upsert(target: DataFrame, source: DataFrame, key: str, evolve: bool
         if evolve:
             combined = flagged.withColumn("_from_source", F.lit(True))
         else:
-            cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+            cast = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in target.schema.fields]
             combined = flagged.select(*cast, "_matched", F.lit(True).alias("_from_source"))
     else:
         # Keys of the source that the target holds. The target is first
@@ -76,7 +76,7 @@ def observed_upsert(target: DataFrame, source: DataFrame, key: str, evolve: bool
                         .unionByName(flagged.withColumn("_from_source", F.lit(True)),
                                      allowMissingColumns=True))
         else:
-            cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+            cast = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in target.schema.fields]
             combined = (kept.withColumn("_from_source", F.lit(False))
                         .unionByName(flagged.select(*cast, "_matched", F.lit(True).alias("_from_source"))))
     obs = Observation()

@@ -112,15 +112,15 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
         for side in SIDES:
             stats = stats.withColumn(f"I{side}", F.col(f"T{side}")).withColumn(f"N{side}", F.lit(0))
 
-    I = {s: F.col(f"I{s}") for s in SIDES}
-    N = {s: F.col(f"N{s}") for s in SIDES}
-    T = {s: F.col(f"T{s}") for s in SIDES}
-    has_rows = (I["c"] * T["p"] * T["d"] + N["c"] * I["p"] * T["d"] + N["c"] * N["p"] * I["d"]) > 0
+    # Only whether a number of joined rows is positive matters: products and sums
+    # of counts become "and" and "or" of their signs, which can't overflow.
+    I, N, T = ({s: F.col(f"{x}{s}") > 0 for s in SIDES} for x in "INT")
+    has_rows = (I["c"] & T["p"] & T["d"]) | (N["c"] & I["p"] & T["d"]) | (N["c"] & N["p"] & I["d"])
     survive = {
-        "c": {"in": T["p"] * T["d"], "none": I["p"] * T["d"] + N["p"] * I["d"], "out": F.lit(0)},
-        "p": {"in": (I["c"] + N["c"]) * T["d"], "none": I["c"] * T["d"] + N["c"] * I["d"], "out": I["c"] * T["d"]},
-        "d": {"in": I["c"] * T["p"] + N["c"] * I["p"] + N["c"] * N["p"],
-              "none": I["c"] * T["p"] + N["c"] * I["p"], "out": I["c"] * T["p"] + N["c"] * I["p"]},
+        "c": {"in": T["p"] & T["d"], "none": (I["p"] & T["d"]) | (N["p"] & I["d"]), "out": F.lit(False)},
+        "p": {"in": (I["c"] | N["c"]) & T["d"], "none": (I["c"] & T["d"]) | (N["c"] & I["d"]), "out": I["c"] & T["d"]},
+        "d": {"in": (I["c"] & T["p"]) | (N["c"] & I["p"]) | (N["c"] & N["p"]),
+              "none": (I["c"] & T["p"]) | (N["c"] & I["p"]), "out": (I["c"] & T["p"]) | (N["c"] & I["p"])},
     }
     stat_cols = [f"{x}{s}" for s in SIDES for x in "INT"]
     # One row per patient, read by the group test and all three sides: it is
@@ -153,7 +153,7 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
         rule = survive[side]
         alive = (F.when(F.col("klass") == "in", rule["in"])
                  .when(F.col("klass") == "none", rule["none"])
-                 .otherwise(rule["out"])) > 0
+                 .otherwise(rule["out"]))
         kept = (salted_join(events, stats, "patient_id", hot, "event_id").where(alive)
                 .select("patient_id", "type", "event_id").distinct())
         counts = (salted_join(kept, members, "patient_id", hot, "event_id")

@@ -1,6 +1,6 @@
 """Forecasting monthly encounter volumes per encounter type.
 
-Model, fitted per type on the last ``history_months`` calendar months (months
+Model, fitted per type on all months from the first encounter on (months
 without encounters count as 0): an ordinary least-squares linear trend on the
 month index plus an additive seasonal term, the mean residual of each calendar
 month. The forecast for a future month is trend + seasonal, floored at 0.
@@ -38,22 +38,28 @@ def monthly_volumes(encounters: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("double").alias("n")))
 
 
-def forecast_volumes(encounters: DataFrame, horizon: int = 12, history_months: int = 36) -> DataFrame:
-    """Forecast encounters per type for the ``horizon`` months after the last
-    month with any encounter."""
+def forecast_volumes(encounters: DataFrame, horizon: int = 12, end: str | None = None) -> DataFrame:
+    """Forecast encounters per type for ``horizon`` months.
+
+    ``end`` is the day the history ends before, the first of a month; later dates are
+    left out as errors. Without it, history ends with the latest encounter."""
     # The monthly counts are small (types x months) and read five times below.
+    if end is not None:
+        encounters = encounters.where(F.col("start_date") < F.lit(end).cast("timestamp_ntz"))
     volumes = materialize(monthly_volumes(encounters))
-    last = volumes.agg(F.max("t").alias("t")).first()["t"]  # one scalar
+    first, last = volumes.agg(F.min("t"), F.max("t")).first()
     spark = encounters.sparkSession
-    if last is None:
+    if first is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
-    first = last - history_months + 1
+    if end is not None:
+        year, month = map(int, end.split("-")[:2])
+        last = year * 12 + month - 2
     key = "encounter_type"  # a NULL type is a series of its own: joins are null-safe
     types = volumes.select(key).distinct()
 
     grid = types.select(key, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("t")).alias("g")
-    recent = volumes.where(F.col("t") >= first).alias("v")
-    hist = (grid.join(recent, [F.col(f"g.{key}").eqNullSafe(F.col(f"v.{key}")), F.col("g.t") == F.col("v.t")], "left")
+    counted = volumes.alias("v")
+    hist = (grid.join(counted, [F.col(f"g.{key}").eqNullSafe(F.col(f"v.{key}")), F.col("g.t") == F.col("v.t")], "left")
             .select(F.col(f"g.{key}").alias(key), F.col("g.t").alias("t"),
                     F.coalesce(F.col("v.n"), F.lit(0.0)).alias("n")))
     fit = (hist.groupBy(key).agg(F.regr_slope("n", "t").alias("slope"),

@@ -67,6 +67,6 @@ def audit_history(log: DataFrame, schema: str, name: str) -> DataFrame:
     """Audit rows of one stored table, matching schema and name ignoring case
     and surrounding white space; NULL never matches."""
     def norm(c):
-        return F.lower(F.trim(F.col(c)))
+        return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+\z", ""))
     return log.where((norm("object_schema") == schema.strip().lower())
                      & (norm("object_name") == name.strip().lower()))

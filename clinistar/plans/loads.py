@@ -36,8 +36,6 @@ REJECTS_SCHEMA = ("stg_file_name string, stg_file_row int, stg_file_hash string,
 # Threads used to submit independent Spark jobs of one load at once
 # (session conf ``clinistar.load.parallelJobs`` overrides it).
 PARALLEL_JOBS = 8
-# Hash buckets each resource type's staged entries are spread over.
-STAGE_SPREAD = 64
 
 
 def _parallel(fn, items, workers: int = PARALLEL_JOBS):
@@ -90,47 +88,50 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
         log.info("load_star %s done after %.2fs", name, time.monotonic() - started)
 
     stage = scratch_dir(spark)
-    wanted = list(RESOURCE_TYPES.values())
-    # Shuffle by (type, spread) before the partitioned write: each task then
-    # holds few resource types, so the staged folders get a bounded number of
-    # large files instead of one small file per input split and type, and a
-    # dominant type (observations) is still spread over many tasks.
-    spread = F.pmod(F.xxhash64("stg_file_name", "stg_file_row", "entry_pos"), F.lit(STAGE_SPREAD))
-    (typed_entries(raw, keep=PROVENANCE + ["stg_file_hash"])
-     .where(F.col("resource_type").isin(*wanted))
-     .repartition(F.col("resource_type"), spread)
-     .write.partitionBy("resource_type").parquet(f"{stage}/entries"))
-    staged = spark.read.parquet(f"{stage}/entries")
-    phase("entries staged")
-
-    write_rejects(patient_rejects(staged), warehouse)
-    phase("rejects")
-
-    def stage_latest(resource: str) -> tuple[str, str]:
-        path = f"{stage}/latest/{resource}"
-        latest_source(extract(staged, resource, as_of, from_entries=True), resource).write.parquet(path)
-        return resource, path
-
-    workers = int(spark.conf.get("clinistar.load.parallelJobs", str(PARALLEL_JOBS)))
-    latest = dict(_parallel(stage_latest, list(RESOURCE_TYPES), workers))
-    sources = {r: spark.read.parquet(p) for r, p in latest.items()}
-    phase("latest versions staged")
-
-    # Patients first, then event dimensions, then facts (the order of STAR_TABLES).
-    # Each write also measures its inserted, updated and total rows.
-    def write(table: TableSpec) -> tuple[str, tuple[str, dict, object]]:
-        result, observed = measured_load(table, sources[table.resource], targets.get(table.name))
-        path = warehouse.write_version(result, table.name)
-        return table.name, (path, dict(observed.get), result.schema)
-
-    written = dict(_parallel(write, list(STAR_TABLES), workers))
-    versions = {name: w[0] for name, w in written.items()}
-    schemas = {name: w[2] for name, w in written.items()}
-    summary = [(t.name, written[t.name][1]["rows_inserted"], written[t.name][1]["rows_updated"],
-                written[t.name][1]["rows_total"]) for t in STAR_TABLES]
-    phase("tables written")
-
-    warehouse.publish(versions, {t.name: t.comment for t in STAR_TABLES}, schemas)
-    phase("published")
-    remove_own(spark, stage)  # staged entries and versions made by this run
+    try:
+        wanted = list(RESOURCE_TYPES.values())
+        # Gathering each type gives few large files instead of one small file per input
+        # split and type; adaptive execution splits a large type over as many tasks as
+        # its size asks for.
+        (typed_entries(raw, keep=PROVENANCE + ["stg_file_hash"])
+         .where(F.col("resource_type").isin(*wanted))
+         .hint("rebalance", F.col("resource_type"))
+         .write.partitionBy("resource_type").parquet(f"{stage}/entries"))
+        staged = spark.read.parquet(f"{stage}/entries")
+        phase("entries staged")
+
+        write_rejects(patient_rejects(staged), warehouse)
+        phase("rejects")
+
+        def stage_latest(resource: str) -> tuple[str, str]:
+            path = f"{stage}/latest/{resource}"
+            latest_source(extract(staged, resource, as_of, from_entries=True), resource).write.parquet(path)
+            return resource, path
+
+        workers = int(spark.conf.get("clinistar.load.parallelJobs", str(PARALLEL_JOBS)))
+        latest = dict(_parallel(stage_latest, list(RESOURCE_TYPES), workers))
+        sources = {r: spark.read.parquet(p) for r, p in latest.items()}
+        phase("latest versions staged")
+
+        # Patients first, then event dimensions, then facts (the order of STAR_TABLES).
+        # Each write also measures its inserted, updated and total rows.
+        def write(table: TableSpec) -> tuple[str, tuple[str, dict, object]]:
+            result, observed = measured_load(table, sources[table.resource], targets.get(table.name))
+            path = warehouse.write_version(result, table.name)
+            return table.name, (path, dict(observed.get), result.schema)
+
+        patients = [t for t in STAR_TABLES if t.name == "dim.patient"]
+        dimensions = [t for t in STAR_TABLES if t.name.startswith("dim.") and t not in patients]
+        facts = [t for t in STAR_TABLES if t.name.startswith("fact.")]
+        written = dict(w for group in (patients, dimensions, facts) for w in _parallel(write, group, workers))
+        versions = {name: w[0] for name, w in written.items()}
+        schemas = {name: w[2] for name, w in written.items()}
+        summary = [(t.name, written[t.name][1]["rows_inserted"], written[t.name][1]["rows_updated"],
+                    written[t.name][1]["rows_total"]) for t in STAR_TABLES]
+        phase("tables written")
+
+        warehouse.publish(versions, {t.name: t.comment for t in STAR_TABLES}, schemas)
+        phase("published")
+    finally:
+        remove_own(spark, stage)  # staged entries and versions made by this run
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

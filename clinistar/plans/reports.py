@@ -19,7 +19,7 @@ def patient_demographics(patients: DataFrame) -> DataFrame:
     largest groups first. NULL is a group; values are not normalised."""
     return (patients.groupBy("gender", "age", "city", "state")
             .agg(F.count("patient_id").alias("patient_count"))
-            .orderBy(F.col("patient_count").desc()))
+            .orderBy(F.col("patient_count").desc(), "gender", "age", "city", "state"))
 
 
 def encounter_duration(encounters: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def patient_summary(patients: DataFrame, encounters: DataFrame, conditions: Data
     return (joined.select("patient_id", "age", "gender",
                           *[F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out)
                             for out, _ in SUMMARY_FACTS])
-            .orderBy(F.col("total_encounters").desc()))
+            .orderBy(F.col("total_encounters").desc(), "patient_id"))
 
 
 def encounters_by_month(encounters: DataFrame) -> DataFrame:

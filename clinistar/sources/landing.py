@@ -47,8 +47,8 @@ def read_landing(spark: SparkSession, root: str, glob: str = "*.json") -> DataFr
 def list_files(landed: DataFrame, prefix: str = "") -> DataFrame:
     """One row per distinct path starting with ``prefix``: the latest listing
     row's path, length and modification time. Exact repeats count once."""
-    return (current_files(landed.where(F.col("path").startswith(prefix)))
-            .select("path", "length", "modified_at"))
+    latest = F.max_by(F.struct("path", "length", "modified_at"), "modified_at")
+    return landed.where(F.col("path").startswith(prefix)).groupBy("path").agg(latest.alias("f")).select("f.*")
 
 
 def current_files(landed: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def with_hash(files: DataFrame) -> DataFrame:
 
 
 def _without_bom(content: Column) -> Column:
-    return F.when(content.startswith(_BOM), F.substring(content, 2, 1 << 30)).otherwise(content)
+    return F.when(content.startswith(_BOM), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def _one_value(text: Column) -> Column:
@@ -75,11 +75,13 @@ def _one_value(text: Column) -> Column:
     or several values).
 
     The parser stops after the first value, so the text is parsed inside an
-    array: one value gives an array of exactly one element, anything else an
-    error or another size."""
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]"))),
+    array that ends with the text's own hash: only one value gives exactly two
+    elements with the hash last. Text that closes the array itself can't."""
+    mark = F.md5(text)
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), mark, F.lit('"]'))),
                                 "$", "array<variant>")
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    ends = F.try_variant_get(F.get(wrapped, 1), "$", "string") == mark
+    return F.when((F.size(wrapped) == 2) & ends, F.get(wrapped, 0))
 
 
 def _document(content: Column) -> Column:
@@ -175,12 +177,6 @@ def scan_folder(spark: SparkSession, root: str) -> DataFrame:
     return scan_json(read_landing(spark, root))
 
 
-def loaded_keys(raw: DataFrame) -> DataFrame:
-    """(file name, content hash) pairs already in the raw layer."""
-    return raw.select(F.col("stg_file_name").alias("path"),
-                      F.col("stg_file_hash").alias("file_hash")).distinct()
-
-
 def not_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:
     """The ``files`` (path, file_hash, ...) whose (path, hash) the raw layer
     does not hold.
@@ -195,10 +191,21 @@ def not_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:
     return files.join(seen, keys, "left_anti")
 
 
-def new_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
+def new_versions(landed: DataFrame, raw: DataFrame) -> DataFrame:
     """Current files whose (path, hash) is not yet in the raw layer: new names,
-    or known names with changed content."""
-    return not_loaded(with_hash(current_files(landed)), raw)
+    or known names with changed content. Contents are hashed where they are read."""
+    latest = F.max_by(F.struct("path", "file_hash", "length", "modified_at"), "modified_at")
+    versions = with_hash(landed).groupBy("path").agg(latest.alias("f")).select("f.*")
+    return not_loaded(versions, raw)
+
+
+def new_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
+    """:func:`new_versions` with their contents; no other content is moved, as the
+    few new versions are found first."""
+    wanted = new_versions(landed, raw).select("path", "file_hash", "modified_at")
+    found = with_hash(landed).join(wanted, ["path", "file_hash", "modified_at"], "left_semi")
+    return (found.groupBy("path", "file_hash", "modified_at")
+            .agg(F.any_value("length").alias("length"), F.any_value("content").alias("content")))
 
 
 def prepare_load(todo: DataFrame, ts_column: str = "modified_at", line_mode: bool = False) -> DataFrame:
@@ -244,7 +251,7 @@ def to_raw_storage(docs: DataFrame) -> DataFrame:
 __all__ = [
     "LANDED_COLUMNS", "RAW_COLUMNS", "REJECT_COLUMNS", "NULL_TOKENS",
     "read_landing", "list_files", "current_files", "with_hash", "parse_files",
-    "split_documents", "bundle_root", "scan_json", "scan_folder", "loaded_keys", "not_loaded", "new_files",
+    "split_documents", "bundle_root", "scan_json", "scan_folder", "not_loaded", "new_files",
     "prepare_load", "loaded_documents", "rejected_documents", "landed_rejects",
     "to_raw_storage",
 ]

@@ -172,11 +172,14 @@ def test_read_landing_folder(spark, scratch_dir):
 
 def test_load_rejects_lists_files_and_patients(spark, data_root):
     tables = f"{data_root}/odd"
-    _, bad = _model_load(_rows(tables, "landed_files"), _rows(tables, "raw_bundles"))
+    good, bad = _model_load(_rows(tables, "landed_files"), _rows(tables, "raw_bundles"))
     patients = []
-    for r in _rows(tables, "raw_bundles"):
+    loading = [{"stg_file_name": g[0], "stg_file_row": g[1], "stg_file_hash": g[2],
+                "entry": map(json.dumps, json.loads(g[6]))} for g in good]
+    for r in _rows(tables, "raw_bundles") + loading:
         for pos, e in enumerate(r["entry"]):
             d = json.loads(e)
+            d = d if isinstance(d, dict) else {}
             res = d.get("resource") or {}
             if res.get("resourceType") == "Patient" and _string(res.get("id")) is None:
                 patients.append((r["stg_file_name"], r["stg_file_row"], r["stg_file_hash"], pos, "missing patient id"))
@@ -190,12 +193,13 @@ def test_only_one_json_value_parses(spark):
     rows = [("landing/a.json", '{"type": "x"}{"type": "y"}'), ("landing/b.json", '{"a": 1}\n{"a": 2}\n'),
             ("landing/c.json", "[1] [2]"), ("landing/d.json", ""), ("landing/e.json", "  \n"),
             ("landing/f.json", '{"a": 1} // note'), ("landing/g.json", ' {"a": 1}\n'),
-            ("landing/h.json", "null"), ("landing/i.json", "1,2")]
+            ("landing/h.json", "null"), ("landing/i.json", "1,2"), ("landing/j.json", '{"a": 1}]'),
+            ("landing/k.json", '{"a": 1}] junk'), ("landing/l.json", '{"a": 1}],[1')]
     landed = spark.createDataFrame([(p, c, len(c), dt_now()) for p, c in rows],
                                    "path string, content string, length bigint, modified_at timestamp_ntz")
     parsed = {r.path[-6:]: r.parsed for r in scan_json(landed).collect()}
     assert parsed == {"a.json": False, "b.json": False, "c.json": False, "d.json": False, "e.json": False,
-                      "f.json": False, "g.json": True, "h.json": True, "i.json": False}
+                      "f.json": False, "g.json": True, "h.json": True, "i.json": False, "j.json": False, "k.json": False, "l.json": False}
 
 
 def dt_now():

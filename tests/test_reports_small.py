@@ -154,13 +154,13 @@ def test_forecast_matches_numpy_fit(spark):
     rows.append(("x", "Rare", dt.datetime(2022, 12, 1)))
     rows.append(("y", None, None))
     df = spark.createDataFrame(rows, "encounter_id string, type string, start_date timestamp_ntz")
-    got = {(r.encounter_type, r.month): r.forecast_encounters for r in forecast_volumes(df, 6, 36).collect()}
+    got = {(r.encounter_type, r.month): r.forecast_encounters for r in forecast_volumes(df, 6).collect()}
     counts = defaultdict(float)
     for _, t, ts in rows:
         if t == "Checkup":
             counts[ts.year * 12 + ts.month - 1] += 1
     last = max(counts)
-    ts = np.arange(last - 35, last + 1)
+    ts = np.arange(min(counts), last + 1)
     ys = np.array([counts.get(t, 0.0) for t in ts])
     slope, intercept = np.polyfit(ts, ys, 1)
     resid = ys - (intercept + slope * ts)
