@@ -76,7 +76,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     shards, chunks = -(-size.n // TASK_VECTORS) or 1, -(-n_queries // TASK_QUERIES) or 1
 
     def dealt(d: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return (d.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+        return (d.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     def search(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
