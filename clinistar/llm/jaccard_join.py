@@ -28,7 +28,9 @@ from clinistar.llm.texts import steps
 from clinistar.session import materialize
 
 # N-grams of the sets that one comparison task holds, about.
-TASK_GRAMS = 400_000
+TASK_GRAMS = 1_000_000
+# The low bits of a key hold its size group.
+GROUP_BITS = 9
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -89,7 +91,7 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     for group in (own, own + 1):
         blocks, may_lack = _blocks(group, percent)
         if not blocks:
-            found.append(mix(grams + np.uint64(group)))
+            keys = mix(grams)
         elif blocks > 1:  # else only equal sets are linked
             step = np.uint64((1 << 64) // blocks + 1)
             edges = np.searchsorted(grams, np.arange(1, blocks, dtype=np.uint64) * step)
@@ -97,7 +99,10 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             keys = mix(sums[edges[1:]] - sums[edges[:-1]] ^ mix((group << 32) + np.arange(blocks, dtype=np.uint64)))
             held = edges[1:] > edges[:-1]
             # Two sets that lack more blocks than allowed for may share no other than those.
-            found.append(keys if blocks - held.sum() > may_lack else keys[held])
+            keys = keys if blocks - held.sum() > may_lack else keys[held]
+        else:
+            continue
+        found.append(keys << np.uint64(GROUP_BITS) | np.uint64(group % (1 << GROUP_BITS)))
     return np.concatenate(found)
 
 
@@ -209,9 +214,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     different = signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     same_block = Window.partitionBy("key").orderBy("doc_id")
     shared = (different.select("doc_id", F.explode("blocks").alias("key"))
-              .select("doc_id", F.first("doc_id").over(same_block).alias("leader"))
-              .where("leader != doc_id").distinct())
-    families = connected_components(shared.toDF("a", "b")).toDF("doc_id", "family")
+              .select("doc_id", "key", F.first("doc_id").over(same_block).alias("leader"))
+              .where("leader != doc_id"))
+    # Families form within a size group: a document stands in each of its two groups by itself.
+    node = lambda c: (F.shiftleft(c, GROUP_BITS) + F.pmod("key", F.lit(1 << GROUP_BITS)))
+    families = (connected_components(shared.select(node("doc_id").alias("a"), node("leader").alias("b")))
+                .select(F.shiftright("id", GROUP_BITS).alias("doc_id"), F.col("component").alias("family")))
     families = materialize(signed.select("doc_id", "n_shingles").join(families, "doc_id"))
     links = _compare(docs, families, n, percent)
     components = connected_components(links).toDF("first", "component")
