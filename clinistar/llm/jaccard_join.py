@@ -1,8 +1,9 @@
 """Exact similarity join of documents by the Jaccard similarity of their word n-grams.
 
-Sets that are equal are joined as one. Each set is cut into blocks by the hashes
-of its n-grams, one more than two linked sets can differ in, so linked sets share
-a whole block; passages that many documents share don't fill a block. Sets that
+Sets that are equal are joined as one. A set with too many n-grams that no other
+set has can't be linked, which settles most documents before anything is compared.
+Each remaining set is cut into blocks by the hashes of its n-grams, one more than
+two linked sets can differ in, so linked sets share a whole block. Sets that
 share one form a family, and only families are compared. Within a family, index
 lists from n-gram to sets are split by the n-gram's position, and positions from
 which the overlap can't be reached are skipped; a set that is found to be similar
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,6 +31,8 @@ from clinistar.session import materialize
 
 # N-grams of the sets that one comparison task holds, about.
 TASK_GRAMS = 1_000_000
+# N-grams that one task looks through for those of a single set, about.
+RANGE_GRAMS = 4_000_000
 # The low bits of a key hold its size group.
 GROUP_BITS = 9
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -106,27 +110,96 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, blocks array<long>"
+def _set_key(grams: np.ndarray) -> int:
+    return int(grams.sum(dtype=np.uint64).view(np.int64))
 
 
-def _sign(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each document's set: its size, two hashes of the whole, and its blocks' keys."""
+def _sign(docs: DataFrame, n: int) -> DataFrame:
+    """Each document's set: its size and two hashes of the whole. A set without n-grams is its document's own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
                 ids = part.column("doc_id").to_pylist()
                 sets = [word_ngrams(t or "", n) for t in part.column("text").to_pylist()]
-                keys = [block_keys(s, percent) if len(s) else s for s in sets]
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                a = [int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else d or 0 for s, d in zip(sets, ids)]
-                b = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
-                blocks = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(list(map(len, sets)), pa.int64()), pa.array(a, pa.int64()),
-                     pa.array(b, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(blocks))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "blocks"])
+                a = [_set_key(s) if len(s) else d or 0 for s, d in zip(sets, ids)]
+                b = [_set_key(mix(s)) for s in sets]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, map(len, sets), a, b)],
+                                                 names=["doc_id", "n_shingles", "set_a", "set_b"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, SIGNED)
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long")
+
+
+def _runs(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows start, and the end of the last."""
+    changes = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(keys[0])]])
+
+
+def grams_by_range(texts: list[str], n: int, ranges: int) -> pa.RecordBatch:
+    """The texts' n-grams by range of hashes: sets, how many n-grams each has there, and their low bits.
+
+    An n-gram that several of the sets have is given once, under set 0.
+    """
+    sets = {_set_key(s): s for s in (word_ngrams(t, n) for t in texts) if len(s)}
+    keys = np.array([*sets, 0], np.int64)
+    grams = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+    order = np.argsort(grams)
+    edges = _runs(grams[order]) if len(grams) else np.zeros(1, np.int64)
+    grams, owner = grams[order][edges[:-1]], np.where(np.diff(edges) > 1, len(sets), owner[order][edges[:-1]])
+    place = (grams // np.uint64((1 << 64) // ranges + 1)).astype(np.int64)
+    order = np.lexsort([owner, place])
+    grams, owner, place = grams[order], owner[order], place[order]
+    runs = _runs(place, owner) if len(grams) else np.zeros(1, np.int64)
+    rows = _runs(place[runs[:-1]]) if len(grams) else np.zeros(1, np.int64)
+    lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(place[runs[rows[:-1]]]), lists(rows, keys[owner[runs[:-1]]]),
+         lists(rows, np.diff(runs).astype(np.int32)),
+         lists(runs[rows], (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))],
+        names=["range", "sets", "sizes", "grams"])
+
+
+def _count_own(table: pa.Table) -> pa.Table:
+    """How many n-grams of a range each set has alone. Hashes that collide count as shared, which loses no link."""
+    sets, sizes, grams = (pc.list_flatten(table[c]).to_numpy() for c in ("sets", "sizes", "grams"))
+    order = np.argsort(grams)
+    owner, starts = np.repeat(sets, sizes)[order], _runs(grams[order])[:-1]
+    least, most = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
+    found, count = np.unique(least[(least == most) & (least != 0)], return_counts=True)
+    return pa.table({"set_a": found, "own": count})
+
+
+def _linkable(docs: DataFrame, copies: DataFrame, n: int, percent: int) -> DataFrame:
+    """The sets of ``copies`` that share enough n-grams with others to be linked with one."""
+    total = copies.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
+    ranges = total // RANGE_GRAMS + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in steps(batch):
+                yield grams_by_range([t or "" for t in part.column("text").to_pylist()], n, ranges)
+
+    own = (docs.select("text")
+           .mapInArrow(run, "range long, sets array<long>, sizes array<int>, grams array<int>")
+           .groupBy("range").applyInArrow(_count_own, "set_a long, own long")
+           .groupBy("set_a").agg(F.sum("own").alias("own")))
+    return (copies.where("n_shingles > 0").join(own, "set_a", "left")
+            .where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
+            .select(F.col("first").alias("doc_id"), "n_shingles"))
+
+
+def _block_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id, key`` of every document's blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in steps(batch):
+                for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text"))):
+                    keys = block_keys(word_ngrams(text or "", n), percent).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), doc_id or 0)), pa.array(keys)],
+                                                     names=["doc_id", "key"])
+
+    return docs.mapInArrow(run, "doc_id long, key long")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int, side: list[int] | None = None) -> list[tuple[int, int]]:
@@ -193,7 +266,7 @@ def _compare(docs: DataFrame, families: DataFrame, n: int, percent: int) -> Data
 
     def run(table: pa.Table) -> pa.Table:
         ids, side = table["doc_id"].to_pylist(), table["part"].to_pylist()
-        sets = [word_ngrams(t, n) for t in table["text"].to_pylist()]
+        sets = [word_ngrams(t or "", n) for t in table["text"].to_pylist()]
         links = linked_sets(sets, percent, side if len(set(side)) > 1 else None)
         return pa.table({c: pa.array([ids[x[i]] for x in links], pa.int64()) for i, c in enumerate("ab")})
 
@@ -209,23 +282,25 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     that links lead to. Documents without words (null texts too) are linked with
     nothing. Rows sharing a ``doc_id`` count as copies or separate texts alike.
     """
-    signed = materialize(_sign(docs, n, percent))
-    copies = materialize(signed.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")))
-    different = signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    signed = materialize(_sign(docs, n))
+    copies = materialize(signed.groupBy("set_a", "set_b").agg(
+        F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies")))
+    linkable = materialize(_linkable(docs, copies, n, percent))
+    texts = materialize(docs.select("doc_id", "text").join(linkable, "doc_id", "left_semi"))
     same_block = Window.partitionBy("key").orderBy("doc_id")
-    shared = (different.select("doc_id", F.explode("blocks").alias("key"))
+    shared = (_block_rows(texts, n, percent)
               .select("doc_id", "key", F.first("doc_id").over(same_block).alias("leader"))
               .where("leader != doc_id"))
     # Families form within a size group: a document stands in each of its two groups by itself.
     node = lambda c: (F.shiftleft(c, GROUP_BITS) + F.pmod("key", F.lit(1 << GROUP_BITS)))
     families = (connected_components(shared.select(node("doc_id").alias("a"), node("leader").alias("b")))
                 .select(F.shiftright("id", GROUP_BITS).alias("doc_id"), F.col("component").alias("family")))
-    families = materialize(signed.select("doc_id", "n_shingles").join(families, "doc_id"))
-    links = _compare(docs, families, n, percent)
+    families = materialize(linkable.join(families, "doc_id"))
+    links = _compare(texts, families, n, percent)
     components = connected_components(links).toDF("first", "component")
     named = copies.join(components, "first", "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("component_id"))
-    return signed.drop("blocks").join(named, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id")
+    return signed.join(named, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
