@@ -173,7 +173,7 @@ def _count_own(table: pa.Table) -> pa.Table:
 def _linkable(docs: DataFrame, copies: DataFrame, n: int, percent: int) -> DataFrame:
     """The sets of ``copies`` that share enough n-grams with others to be linked with one."""
     total = copies.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
-    ranges = total // RANGE_GRAMS + 1
+    ranges = total // RANGE_GRAMS + 2  # a range has fewer than 2**64 hashes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
