@@ -14,6 +14,7 @@ from clinistar.session import materialize
 from clinistar.plans import reports
 from clinistar.plans.demographics import top_by_demographic
 from clinistar.plans.forecast import forecast_volumes
+from clinistar.plans.readmissions import readmissions
 
 
 def patient_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,3 +243,22 @@ def care_plan_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = typed_entries(table(spark, tables_dir, "raw_bundles")).where("resource_type = 'CarePlan'")
     plans = latest_source(extract(entries, "care_plan", from_entries=True), "care_plan")
     return reports.care_plan_activities(plans)
+
+
+def readmissions_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encounter type, the share of finished encounters followed by another
+    encounter of the same patient within 30 days."""
+    return readmissions(table(spark, tables_dir, "encounter_fact"))
+
+
+READMISSIONS_30D_SQL = """
+WITH each AS (
+  SELECT f.type, f.encounter_id, bool_or(EXISTS (
+    SELECT 1 FROM encounter_fact n
+    WHERE n.patient_id = f.patient_id AND n.encounter_id <> f.encounter_id
+      AND n.start_date >= f.end_date AND n.start_date <= f.end_date + INTERVAL 720 HOUR)) AS followed
+  FROM encounter_fact f WHERE f.status = 'finished' GROUP BY 1, 2)
+SELECT type AS encounter_type, count(*) AS finished_encounters, count(*) FILTER (WHERE followed) AS readmitted,
+       count(*) FILTER (WHERE followed) / count(*) AS readmission_share
+FROM each GROUP BY 1
+"""

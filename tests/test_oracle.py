@@ -19,6 +19,7 @@ CASES = [
     ("vaccines_not_given", reports.vaccines_not_given, reports.VACCINES_NOT_GIVEN_SQL),
     ("patient_summary", reports.patient_summary, reports.PATIENT_SUMMARY_SQL),
     ("encounters_by_month", reports.encounters_by_month, reports.ENCOUNTERS_BY_MONTH_SQL),
+    ("readmissions_30d", reports.readmissions_30d, reports.READMISSIONS_30D_SQL),
     ("demographic_top", reports.demographic_top, reports.DEMOGRAPHIC_TOP_SQL),
     ("demographic_top_by_condition", reports.demographic_top_by_condition,
      reports.DEMOGRAPHIC_TOP_BY_CONDITION_SQL),
