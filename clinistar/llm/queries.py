@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinistar.llm import (
-    jaccard_join, line_dedup, packing, perplexity, perspectives, quality_rules, suffix_dedup, token_counts, token_ids,
-    vector_search,
+    jaccard_join, line_dedup, packing, perplexity, perspectives, phrase_index, quality_rules, suffix_dedup, token_counts,
+    token_ids, vector_search, whitening,
 )
 from clinistar.sources.tables import read_table
 
@@ -74,3 +74,20 @@ def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered for each of its participants."""
     return perspectives.participant_views(read_table(spark, tables_dir, "conversations"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats ten words in a row of a benchmark item."""
+    found = phrase_index.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its sixteen directions of largest variance, scaled to unit variance.
+
+    Components become 64ths, moved up so that none is negative.
+    """
+    vectors = vector_search.quantized(read_table(spark, tables_dir, "embeddings"), 64)
+    moved = vectors.withColumn("vector", F.transform("vector", lambda v: v + 1_000_000))
+    return whitening.whiten(moved).withColumn("deviation", F.expr("try_cast(deviation as long)"))
