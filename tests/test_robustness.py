@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import shutil
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +21,10 @@ from clinistar.plans.star import STAR_TABLES
                                        (streaming.stream_load_encounters, "raw_bundles")])
 def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch_dir, job, table):
     source, parts = f"{data_root}/sf0.001", f"{scratch_dir}/tables"
-    shutil.copytree(source, parts, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    os.mkdir(parts)  # the source folder may be read-only; its copy isn't
+    for name in os.listdir(source):
+        if name != f"{table}.parquet":
+            os.symlink(f"{source}/{name}", f"{parts}/{name}")
     spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{parts}/{table}.parquet")
     def rows(folder):
         found = job(spark, folder)
