@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinistar.llm.texts import steps
-from clinistar.session import materialize
+from clinistar.session import materialize, scratch_dir
 
 # Words of a phrase whose lists are intersected, and tasks over which one word's list is dealt.
 RAREST, DEALS = 3, 16
@@ -82,7 +82,8 @@ def _counts(docs: DataFrame, words: DataFrame) -> DataFrame:
 def positions(docs: DataFrame, words: DataFrame) -> DataFrame:
     """The index: ``word, doc_id, at`` for each place (from 0) of ``words`` in the documents.
 
-    May list a few words more; whoever joins it drops them.
+    A row without a word gives each document's number of words. May list a few words
+    more; whoever joins it drops them.
     """
     table = docs.sparkSession.sparkContext.broadcast(_word_set(words))
 
@@ -91,9 +92,9 @@ def positions(docs: DataFrame, words: DataFrame) -> DataFrame:
             for part in steps(batch):
                 texts = [split_words(t or "") for t in part.column("text").to_pylist()]
                 listed = _in_set(table.value, set().union(*texts))
-                rows = [(w, row, at) for row, text in enumerate(texts) for at, w in enumerate(text) if w in listed]
-                found, row, at = zip(*rows) if rows else ((), (), ())
-                yield pa.record_batch({"word": pa.array([w.decode() for w in found], pa.string()),
+                rows = [(w.decode(), row, at) for row, text in enumerate(texts) for at, w in enumerate(text) if w in listed]
+                found, row, at = zip(*rows, *((None, row, len(text)) for row, text in enumerate(texts)))
+                yield pa.record_batch({"word": pa.array(found, pa.string()),
                                        "doc_id": part.column("doc_id").take(pa.array(row, pa.int64())),
                                        "at": pa.array(at, pa.int32())})
 
@@ -138,10 +139,12 @@ def candidates(index: DataFrame, rarest: DataFrame, slack: int = 0) -> DataFrame
 
 
 def _compared(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Each document's ``doc_id, n_words, spans, phrases`` after comparing ``found`` with its text."""
+    """``doc_id, n_words, spans, phrases`` of documents in ``found``, after comparing it with their texts."""
     places = found.groupBy(F.col("doc_id").alias("doc_id_")).agg(
         F.collect_list(F.struct("start", "size", F.unhex("phrase").alias("phrase"))).alias("places"))
-    joined = docs.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("doc_id_")), "left").drop("doc_id_")
+    same = F.col("doc_id").eqNullSafe(F.col("doc_id_"))
+    # Their ids are small enough to reach the texts where they are read; only texts with a place move on.
+    joined = docs.select("doc_id", "text").join(places.select("doc_id_"), same, "left_semi").join(places, same).drop("doc_id_")
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +152,7 @@ def _compared(docs: DataFrame, found: DataFrame) -> DataFrame:
             rows = []
             for text, places in zip(part.column("text").to_pylist(), part.column("places").to_pylist()):
                 words, hits, met = split_words(text or ""), [], set()
-                for place in sorted(places or (), key=lambda p: p["start"]):
+                for place in sorted(places, key=lambda p: p["start"]):
                     start, end = place["start"], place["start"] + place["size"]
                     if 0 <= start and end <= len(words) and sha256(b" ".join(words[start:end])).digest() == place["phrase"]:
                         met.add(place["phrase"].hex())
@@ -169,14 +172,16 @@ def _id(docs: DataFrame) -> str:
     return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
 
 
-def _lookup(docs: DataFrame, items: DataFrame, size: int, slack: int) -> tuple[DataFrame, DataFrame]:
-    """The phrases of ``items``, and where the documents may have them."""
+def _lookup(docs: DataFrame, items: DataFrame, size: int, slack: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The phrases of ``items``, where the documents may have them, and the index."""
     known = materialize(phrases(items, size))
     distinct = known.groupBy("phrase").agg(F.any_value("words").alias("words"))
     counts = materialize(_counts(docs, distinct.select(F.explode("words").alias("word")).distinct()))
     rarest = materialize(_rarest(distinct, counts))
-    index = materialize(positions(docs, rarest.select(F.explode("terms.word").alias("word")).distinct()))
-    return known, candidates(index, rarest, slack)
+    folder = scratch_dir(docs.sparkSession)
+    positions(docs, rarest.select(F.explode("terms.word").alias("word")).distinct()).write.parquet(folder)
+    index = docs.sparkSession.read.parquet(folder)
+    return known, candidates(index.where("word is not null"), rarest, slack), index
 
 
 def find_passages(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
@@ -189,13 +194,19 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     words, but aren't named). A null text has no words. Each row is judged on its own text,
     also where ids repeat or are missing.
     """
-    known, found = _lookup(docs, items, size, 0)
+    known, found, index = _lookup(docs, items, size, 0)
+    found = materialize(found)
     judged = materialize(_compared(docs, found).withColumn("row", F.monotonically_increasing_id()))
     named = (judged.select("row", F.explode("phrases").alias("phrase")).join(known, "phrase")
              .groupBy("row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+    ids = found.select(F.col("doc_id").alias("doc_id_")).distinct()
+    clean = index.where("word is null").join(ids, F.col("doc_id").eqNullSafe(F.col("doc_id_")), "left_anti").select(
+        "doc_id", F.col("at").cast("long").alias("n_words"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return judged.join(named, "row", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), "spans", F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+    return judged.join(named, "row", "left").unionByName(clean, allowMissingColumns=True).select(
+        "doc_id", "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
+        *(F.coalesce(c, F.array().cast(judged.schema["spans"].dataType if c == "spans" else "array<string>")).alias(c)
+          for c in ("spans", "item_ids")))
 
 
 def find_near_passages(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 3) -> DataFrame:
@@ -204,5 +215,5 @@ def find_near_passages(docs: DataFrame, items: DataFrame, size: int = 10, slack:
     Its rarest words (three, or all of a shorter one) stand in the document, the others at most
     ``slack`` words off their places behind the rarest; ``start`` is where the passage would begin.
     """
-    known, found = _lookup(docs, items, size, slack)
+    known, found, _ = _lookup(docs, items, size, slack)
     return found.join(known, "phrase").select("doc_id", "item_id", "start").distinct()
