@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from clinistar.jobs import governance, landing, quality, raw, reports, star, streaming
+from clinistar.jobs import care, governance, landing, quality, raw, reports, star, streaming
 from clinistar.session import build_session
 
-MODULES = (raw, landing, star, reports, quality, governance, streaming)
+MODULES = (raw, landing, star, reports, care, quality, governance, streaming)
 
 
 def available_jobs() -> dict:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clinistar.functions.pseudonyms import Pseudonyms
 from clinistar.jobs.common import AS_OF, audit_log, table, warehouse_for
 from clinistar.operators.history import as_of, retention
 from clinistar.plans.governance import audit_history as _audit_history
 from clinistar.plans.governance import mask_columns, patient_ssn, publish_extracts
+from clinistar.plans.research import EVENT_DATES, research_events, research_patients
 
 
 def mask_patient_id(spark: SparkSession, tables_dir: str, role: str = "doctor_role") -> DataFrame:
@@ -59,6 +65,32 @@ def replay_encounter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_of(table(spark, tables_dir, "encounter_history"), "encounter_id")
 
 
+SECRET_ENV = "CLINISTAR_RESEARCH_SECRET"
+RESEARCH_EVENTS, RESEARCH_PATIENTS = "research.events", "research.patients"
+
+
+@cache
+def _drawn_secret() -> str:
+    return secrets.token_hex(32)
+
+
+def research_extract(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Clinical events and patients stored for research under keys that replace all ids, each
+    patient's dates moved back together.
+
+    The same ``secret`` gives the same keys and dates. It is taken from the environment
+    variable ``CLINISTAR_RESEARCH_SECRET`` if not given; without either, one is drawn that
+    lasts as long as the process and is never stored.
+    """
+    names = Pseudonyms(spark, (secret or os.environ.get(SECRET_ENV) or _drawn_secret()).encode())
+    wh = warehouse_for(spark, tables_dir)
+    events = research_events({t: table(spark, tables_dir, t) for t in EVENT_DATES}, names)
+    versions = {RESEARCH_EVENTS: wh.write_version(events, RESEARCH_EVENTS),
+                RESEARCH_PATIENTS: wh.write_version(research_patients(table(spark, tables_dir, "patient_dim"), names), RESEARCH_PATIENTS)}
+    wh.publish(versions)
+    return spark.read.parquet(versions[RESEARCH_EVENTS])
+
+
 # Reference SQL (DuckDB, over the stored tables as views).
 
 MASK_PATIENT_ID_SQL = """

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from clinistar.jobs.common import AS_OF, AUDIT_LOG, STORED_TARGETS, raw_layer, stored_targets, table, warehouse_for
 from clinistar.plans.ingest import ingest
 from clinistar.plans.loads import load_single, load_star, write_rejects
+from clinistar.plans.patient_history import patient_history as _patient_history
+from clinistar.plans.quality import KEYED_TABLES
+from clinistar.plans.repair import repair
 from clinistar.plans.star import SPECS, patient_rejects
 from clinistar.operators.entries import PROVENANCE, typed_entries
+from clinistar.sources import landing
 
 
 def _load(name: str):
@@ -75,6 +79,29 @@ def patient_schema_evolution(spark: SparkSession, tables_dir: str, as_of=AS_OF)
     return spark.read.parquet(path)
 
 
+PATIENT_HISTORY = "dim.patient_history"
+
+
+def patient_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Every version of each patient's demographics, from the raw layer and all landed
+    files that are not in it, superseded ones too; stored as a table that is replaced."""
+    wh = warehouse_for(spark, tables_dir)
+    raw = table(spark, tables_dir, "raw_bundles")
+    unloaded = landing.not_loaded(landing.all_versions(table(spark, tables_dir, "landed_files")), raw)
+    documents = landing.loaded_documents(landing.prepare_load(unloaded))
+    history = _patient_history(typed_entries(raw).unionByName(typed_entries(documents)), as_of)
+    path = wh.write_version(history, PATIENT_HISTORY)
+    wh.publish({PATIENT_HISTORY: path}, {PATIENT_HISTORY: "Versions of patients with the time they were valid"})
+    return spark.read.parquet(path)
+
+
+def repair_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unify patient references in the stored star, remove repeated rows, and set aside
+    patients without an id and events without a patient; one summary row per table."""
+    tables = {name: table(spark, tables_dir, name) for name, _ in KEYED_TABLES}
+    return repair(tables, warehouse_for(spark, tables_dir))[1]
+
+
 AUDIT_ACTION = "Data modification action"
 
 

@@ -38,7 +38,7 @@ REJECTS_SCHEMA = ("stg_file_name string, stg_file_row int, stg_file_hash string,
 PARALLEL_JOBS = 8
 
 
-def _parallel(fn, items, workers: int = PARALLEL_JOBS):
+def run_parallel(fn, items, workers: int = PARALLEL_JOBS):
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(fn, items))
 
@@ -109,7 +109,7 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
             return resource, path
 
         workers = int(spark.conf.get("clinistar.load.parallelJobs", str(PARALLEL_JOBS)))
-        latest = dict(_parallel(stage_latest, list(RESOURCE_TYPES), workers))
+        latest = dict(run_parallel(stage_latest, list(RESOURCE_TYPES), workers))
         sources = {r: spark.read.parquet(p) for r, p in latest.items()}
         phase("latest versions staged")
 
@@ -123,7 +123,7 @@ def load_star(spark: SparkSession, raw: DataFrame, targets: dict[str, DataFrame
         patients = [t for t in STAR_TABLES if t.name == "dim.patient"]
         dimensions = [t for t in STAR_TABLES if t.name.startswith("dim.") and t not in patients]
         facts = [t for t in STAR_TABLES if t.name.startswith("fact.")]
-        written = dict(w for group in (patients, dimensions, facts) for w in _parallel(write, group, workers))
+        written = dict(w for group in (patients, dimensions, facts) for w in run_parallel(write, group, workers))
         versions = {name: w[0] for name, w in written.items()}
         schemas = {name: w[2] for name, w in written.items()}
         summary = [(t.name, written[t.name][1]["rows_inserted"], written[t.name][1]["rows_updated"],

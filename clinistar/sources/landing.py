@@ -191,6 +191,13 @@ def not_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:
     return files.join(seen, keys, "left_anti")
 
 
+def all_versions(landed: DataFrame) -> DataFrame:
+    """Every content that a path has been landed with, superseded ones too, with its
+    earliest landing as ``modified_at``."""
+    return (with_hash(landed).groupBy("path", "file_hash")
+            .agg(F.min("modified_at").alias("modified_at"), F.any_value("content").alias("content")))
+
+
 def new_versions(landed: DataFrame, raw: DataFrame) -> DataFrame:
     """Current files whose (path, hash) is not yet in the raw layer: new names,
     or known names with changed content. Contents are hashed where they are read."""
@@ -251,7 +258,7 @@ def to_raw_storage(docs: DataFrame) -> DataFrame:
 __all__ = [
     "LANDED_COLUMNS", "RAW_COLUMNS", "REJECT_COLUMNS", "NULL_TOKENS",
     "read_landing", "list_files", "current_files", "with_hash", "parse_files",
-    "split_documents", "bundle_root", "scan_json", "scan_folder", "not_loaded", "new_files",
+    "split_documents", "bundle_root", "scan_json", "scan_folder", "not_loaded", "all_versions", "new_files",
     "prepare_load", "loaded_documents", "rejected_documents", "landed_rejects",
     "to_raw_storage",
 ]

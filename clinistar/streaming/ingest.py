@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from clinistar.sources.paths import read_parquet_if_exists
 from clinistar.sources.landing import (
-    RAW_COLUMNS, loaded_documents, not_loaded, prepare_load, rejected_documents,
+    RAW_COLUMNS, all_versions, loaded_documents, not_loaded, prepare_load, rejected_documents,
     to_raw_storage,
 )
 
@@ -51,10 +51,7 @@ def versions_path(sink: str) -> str:
 def ingest_batch(batch: DataFrame, batch_id: int, raw: DataFrame, sink: str, rejects: str) -> None:
     """Load one micro-batch of landings (see the module docstring)."""
     spark = batch.sparkSession
-    landings = (batch.withColumn("file_hash", F.md5("content"))
-                .groupBy("path", "file_hash")
-                .agg(F.min("modified_at").alias("modified_at"), F.any_value("content").alias("content")))
-    landings = not_loaded(landings, raw).persist()
+    landings = not_loaded(all_versions(batch), raw).persist()
     try:
         # Every version seen is logged with its earliest landing in this batch;
         # readers take the earliest over all batches as the version's stg_ts.

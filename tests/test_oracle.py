@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinistar.jobs import governance, landing, quality, raw, reports
+from clinistar.jobs import care, governance, landing, quality, raw, reports
 from tests.helpers import duckdb_rows, normalise, spark_rows
 
 CASES = [
@@ -37,6 +37,10 @@ CASES = [
     ("encounter_as_of", governance.encounter_as_of, governance.ENCOUNTER_AS_OF_SQL),
     ("replay_encounter_history", governance.replay_encounter_history,
      governance.REPLAY_ENCOUNTER_HISTORY_SQL),
+    ("comorbid_conditions", care.comorbid_conditions, care.COMORBID_CONDITIONS_SQL),
+    ("care_episodes", care.care_episodes, care.CARE_EPISODES_SQL),
+    ("peak_occupancy", care.peak_occupancy, care.PEAK_OCCUPANCY_SQL),
+    ("dashboard_cube", care.dashboard_cube, care.DASHBOARD_CUBE_SQL),
     ("history_retention", governance.history_retention, governance.HISTORY_RETENTION_SQL),
 ]
 
