@@ -28,6 +28,17 @@ def _col(v) -> Column:
     return F.col(v) if isinstance(v, str) else v
 
 
+# The plain parser refuses strings over 20 million characters, which smaller texts can't hold.
+LARGE_TEXT = 16_000_000
+ANY_STRING = {"maxStringLen": str(2 ** 31 - 1)}
+
+
+def parsed(text) -> Column:
+    """``text`` as a variant, NULL if it isn't JSON or takes over 128 MB."""
+    return F.coalesce(F.try_parse_json(text),
+                      F.when(F.octet_length(text) > LARGE_TEXT, F.from_json(text, "variant", ANY_STRING)))
+
+
 def node(v, path: str) -> Column:
     """The JSON value at ``path`` as a variant (SQL NULL when missing)."""
     return F.try_variant_get(_col(v), path, "variant")

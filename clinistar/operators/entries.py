@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from clinistar.functions.json import text
+from clinistar.functions.json import parsed, text
 
 PROVENANCE = ["stg_file_name", "stg_file_row", "stg_ts"]
 ENTRY_ORDER = ["stg_ts", "stg_file_name", "stg_file_row", "entry_pos"]
@@ -17,7 +17,7 @@ def _parsed_entries(raw: DataFrame):
     if isinstance(element, ArrayType) and isinstance(element.elementType, StringType):
         # Parse inside the array so each entry is parsed exactly once: the
         # generator's output cannot be re-inlined into later projections.
-        return F.transform("entry", lambda e: F.try_parse_json(e))
+        return F.transform("entry", parsed)
     return F.col("entry")
 
 

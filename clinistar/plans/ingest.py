@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinistar.functions.json import parsed
 from clinistar.sources.landing import (
     RAW_COLUMNS, loaded_documents, new_files, prepare_load, rejected_documents,
     to_raw_storage,
@@ -68,5 +69,5 @@ def ingest(landed: DataFrame, raw: DataFrame, warehouse: Warehouse, line_mode: b
         prepared.unpersist()
     spark = warehouse.spark
     return (spark.read.parquet(batch)
-            .withColumn("entry", F.transform("entry", lambda e: F.parse_json(e)))
+            .withColumn("entry", F.transform("entry", parsed))
             .select(*RAW_COLUMNS))

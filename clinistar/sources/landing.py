@@ -6,8 +6,9 @@ be listed several times (copies, or a later landing with new content); the
 current file is the row with the latest ``modified_at``.
 
 Each file holds one bundle document or a JSON array of them. Parsing happens
-once per file inside Catalyst (``try_parse_json``), so a file must fit in a
-task's memory; files are independent, so the work spreads over all tasks.
+once per file inside Catalyst, so a file must fit in a task's memory; files are
+independent, so the work spreads over all tasks. A file too large for one parsed
+value (128 MB) is parsed entry by entry.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinistar.functions.json import NULL_TOKENS, node, string_only, text
+from clinistar.functions.json import ANY_STRING, NULL_TOKENS, node, parsed, string_only, text
 
 LANDED_COLUMNS = ["path", "content", "length", "modified_at"]
 RAW_COLUMNS = ["stg_file_name", "stg_file_row", "stg_file_hash", "stg_ts",
                "type", "resource_type", "entry"]
 REJECT_COLUMNS = ["stg_file_name", "stg_file_row", "stg_file_hash", "reason"]
 
+# Files from this size on may be too large for one parsed value.
+LARGE_FILE = 100_000_000
+
 _BOM = "﻿"
 
 
@@ -78,8 +82,7 @@ def _one_value(text: Column) -> Column:
     array that ends with the text's own hash: only one value gives exactly two
     elements with the hash last. Text that closes the array itself can't."""
     mark = F.md5(text)
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), mark, F.lit('"]'))),
-                                "$", "array<variant>")
+    wrapped = F.try_variant_get(parsed(F.concat(F.lit("["), text, F.lit('\n,"'), mark, F.lit('"]'))), "$", "array<variant>")
     ends = F.try_variant_get(F.get(wrapped, 1), "$", "string") == mark
     return F.when((F.size(wrapped) == 2) & ends, F.get(wrapped, 0))
 
@@ -90,6 +93,32 @@ def _document(content: Column) -> Column:
     return _one_value(_without_bom(content))
 
 
+def bundles_by_entry(content: Column) -> Column:
+    """The content's bundles as an array of ``document`` (type and resource type only) and
+    ``entries``, each entry parsed on its own; NULL when it is not exactly one JSON value.
+
+    For files too large for one parsed value. Their bundles must be objects with arrays of
+    entries, and an entry must stay below 128 MB.
+    """
+    text = _without_bom(content)
+    bundle = "struct<type: variant, resourceType: variant, entry: array<variant>>"
+    # As above: only a single value gives exactly two elements with the mark last.
+    mark = F.md5(text)
+
+    def first_of_two(before: str, after: str, kind: str, mark_of) -> Column:
+        both = F.from_json(F.concat(F.lit("["), text, F.lit('\n,' + before + '{"type":"'), mark, F.lit('"}' + after + "]")),
+                           f"array<{kind}>", ANY_STRING)
+        found = F.try_variant_get(mark_of(F.get(both, 1))["type"], "$", "string") == mark
+        return F.when((F.size(both) == 2) & found, F.get(both, 0))
+
+    several = F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+    one = first_of_two("", "", bundle, lambda b: b)
+    bundles = F.when(several, first_of_two("[", "]", f"array<{bundle}>", lambda b: F.get(b, 0))).when(one.isNotNull(), F.array(one))
+    return F.transform(bundles, lambda b: F.struct(
+        F.to_variant_object(F.struct(b["type"].alias("type"), b["resourceType"].alias("resourceType"))).alias("document"),
+        b["entry"].alias("entries")))
+
+
 def _lines(content: Column) -> Column:
     """Newline-delimited content: each non-blank line parsed as one value
     (NULL for a line that is not one JSON value)."""
@@ -105,14 +134,16 @@ def _documents(doc: Column) -> Column:
 def parse_files(files: DataFrame, line_mode: bool = False) -> DataFrame:
     """One row per parsed file.
 
-    By default ``doc`` is the file's one JSON value (NULL when unparsable).
+    By default ``doc`` is the file's one JSON value (NULL when unparsable), or ``large``
+    has its bundles when it is too large for one (see :func:`bundles_by_entry`).
     In line mode (newline-delimited files) ``doc`` holds one parsed value per
     non-blank line, and a file is never unparsable as a whole.
     """
     content = F.col("content")
     if line_mode:
         return files.withColumn("doc", _lines(content))
-    return files.withColumn("doc", _document(content))
+    return files.withColumn("doc", _document(content)).withColumn(
+        "large", F.when(F.col("doc").isNull() & (F.octet_length(content) > LARGE_FILE), bundles_by_entry(content)))
 
 
 def split_documents(parsed: DataFrame, line_mode: bool = False) -> DataFrame:
@@ -121,18 +152,20 @@ def split_documents(parsed: DataFrame, line_mode: bool = False) -> DataFrame:
     ``doc_row`` is numbered from 1 in file order (lines in line mode, where a
     line that is not JSON gives a NULL document); an empty array gives none.
     An unparsable file gives one row with ``file_parsed`` false and NULL
-    ``doc_row`` and ``document``.
+    ``doc_row`` and ``document``. ``entries`` holds those of a file parsed by entry.
     """
-    keep = [c for c in parsed.columns if c not in ("doc", "content")]
+    keep = [c for c in parsed.columns if c not in ("doc", "large", "content")]
     doc = F.col("doc")
-    docs = doc if line_mode else _documents(doc)
-    unparsable = F.array(F.lit(None).cast("variant"))
-    return (parsed.select(*keep, doc.isNotNull().alias("file_parsed"),
-                          F.posexplode(F.when(doc.isNull(), unparsable).otherwise(docs))
-                          .alias("doc_pos", "document"))
+    large = F.lit(None) if line_mode else F.col("large")
+    no_entries = F.lit(None).cast("array<variant>").alias("entries")
+    docs = F.transform(doc if line_mode else _documents(doc), lambda d: F.struct(d.alias("document"), no_entries))
+    unparsable = F.array(F.struct(F.lit(None).cast("variant").alias("document"), no_entries))
+    return (parsed.select(*keep, (doc.isNotNull() | large.isNotNull()).alias("file_parsed"),
+                          F.posexplode(F.when(doc.isNotNull(), docs).otherwise(F.coalesce(large, unparsable)))
+                          .alias("doc_pos", "found"))
             .select(*keep, "file_parsed",
                     F.when(F.col("file_parsed"), F.col("doc_pos") + 1).cast("int").alias("doc_row"),
-                    "document"))
+                    "found.document", "found.entries"))
 
 
 def bundle_root(documents: DataFrame) -> DataFrame:
@@ -140,7 +173,7 @@ def bundle_root(documents: DataFrame) -> DataFrame:
     whether it loads; ``reason`` names the first missing part, else NULL."""
     doc = F.col("document")
     entry = node(doc, "$.entry")
-    has_entry = entry.isNotNull() & ~F.is_variant_null(entry)
+    has_entry = F.col("entries").isNotNull() | (entry.isNotNull() & ~F.is_variant_null(entry))
     b_type = string_only(doc, "$.type")
     b_rtype = string_only(doc, "$.resourceType")
     reason = (F.when(doc.isNull(), F.lit("unparsable"))
@@ -150,8 +183,8 @@ def bundle_root(documents: DataFrame) -> DataFrame:
     return (documents
             .withColumn("type", b_type)
             .withColumn("resource_type", b_rtype)
-            .withColumn("entry", F.when(has_entry, _documents(entry)))
-            .withColumn("reason", reason))
+            .withColumn("reason", reason)
+            .withColumn("entry", F.coalesce("entries", F.when(has_entry, _documents(entry)))).drop("entries"))
 
 
 def scan_json(landed: DataFrame) -> DataFrame:
@@ -164,7 +197,7 @@ def scan_json(landed: DataFrame) -> DataFrame:
     docs = split_documents(parse_files(current_files(landed).select("path", "content")))
     d = F.col("document")
     entry = node(d, "$.entry")
-    count = (F.when(entry.isNull() | F.is_variant_null(entry), F.lit(None))
+    count = (F.when(F.col("entries").isNotNull(), F.size("entries")).when(entry.isNull() | F.is_variant_null(entry), F.lit(None))
              .otherwise(F.coalesce(F.size(F.try_variant_get(entry, "$", "array<variant>")), F.lit(1))))
     return docs.select("path", "doc_row", F.col("file_parsed").alias("parsed"),
                        text(d, "$.type").alias("type"),

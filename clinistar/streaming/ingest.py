@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from clinistar.functions.json import parsed
 from clinistar.sources.paths import read_parquet_if_exists
 from clinistar.sources.landing import (
     RAW_COLUMNS, all_versions, loaded_documents, not_loaded, prepare_load, rejected_documents,
@@ -104,4 +105,4 @@ def read_loaded(spark: SparkSession, sink: str) -> DataFrame:
         return spark.createDataFrame([], "stg_file_name string, stg_file_row int, stg_file_hash string, "
                                          "stg_ts timestamp_ntz, type string, resource_type string, "
                                          "entry array<variant>")
-    return df.withColumn("entry", F.transform("entry", lambda e: F.parse_json(e))).select(*RAW_COLUMNS)
+    return df.withColumn("entry", F.transform("entry", parsed)).select(*RAW_COLUMNS)

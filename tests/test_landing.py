@@ -3,6 +3,7 @@ a rerun appends nothing and rejects carry their reason."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinistar.jobs import landing
+from clinistar.operators.entries import bundle_entries
 from clinistar.plans.ingest import ingest
 from clinistar.sources import landing as landing_source
 from clinistar.sources.landing import landed_rejects, scan_json
@@ -231,3 +233,29 @@ def test_not_loaded_compares_name_and_content(spark):
     got = sorted((r.path, r.file_hash) for r in not_loaded(files, raw).collect())
     # 'a' with new content and 'b' under another hash still need loading.
     assert got == [("a", "h2"), ("b", "h1"), ("c", None)]
+
+
+TEXTS = ['{"type":"t","resourceType":"Bundle","entry":[{"a":1},2,null]}', ' [{"type":"t","entry":[]},{"resourceType":null,"entry":[1]}]',
+         "﻿[]", '{"type":"t"', '{"type":"a"} {"type":"b"}', '[{"type":"a"}]]', '{"type":"a"},"mark":"x"', "", "nonsense"]
+
+
+def test_files_parsed_by_entry_read_like_others(spark, monkeypatch):
+    files = [(f"landing/{i}.json", text, len(text), dt.datetime(2023, 1, 1)) for i, text in enumerate(TEXTS)]
+    landed = spark.createDataFrame(files, "path string, content string, length long, modified_at timestamp_ntz")
+    rows = lambda: (sorted(map(str, landing_source.scan_json(landed).collect())), sorted(
+        map(str, landing_source.to_raw_storage(landing_source.loaded_documents(landing_source.prepare_load(landing_source.with_hash(landed)))).collect())))
+    whole = rows()
+    monkeypatch.setattr(landing_source, "LARGE_FILE", -1)
+    monkeypatch.setattr(landing_source, "_document", lambda content: F.lit(None).cast("variant"))
+    assert rows() == whole
+
+
+def test_long_strings_load(spark):
+    """An attachment of 21 million characters, made up here, is read back whole."""
+    size = 21_000_000
+    content = F.concat(F.lit('{"type":"t","resourceType":"Bundle","entry":[{"resource":{"resourceType":"Patient","id":"'),
+                       F.repeat(F.lit("y"), size), F.lit('"}}]}'))
+    landed = spark.range(1).select(F.lit("landing/a.json").alias("path"), content.alias("content"), F.lit(size).alias("length"),
+                                   F.lit("2023-01-01").cast("timestamp_ntz").alias("modified_at"))
+    raw = landing_source.to_raw_storage(landing_source.loaded_documents(landing_source.prepare_load(landing_source.with_hash(landed))))
+    assert bundle_entries(raw).select(F.length("resource_id")).collect() == [(size,)]
