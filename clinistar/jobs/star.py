@@ -14,6 +14,7 @@ from clinistar.plans.repair import repair
 from clinistar.plans.star import SPECS, patient_rejects
 from clinistar.operators.entries import PROVENANCE, typed_entries
 from clinistar.sources import landing
+from clinistar.sources.paths import read_parquet_if_exists
 
 
 def _load(name: str):
@@ -62,11 +63,31 @@ def load_star_schema(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
                      stored_targets(spark, tables_dir), wh, as_of)
 
 
+LANDED_LOADS = "star.landed_loads"
+
+
+def _last_landed_load(spark: SparkSession, log: str) -> dict[str, DataFrame]:
+    """The star tables as the last :func:`landed_to_star` left them; none before the first."""
+    loads = read_parquet_if_exists(spark, log)
+    if loads is None:
+        return {}
+    last = loads.groupBy("table_name").agg(F.max_by("path", "load").alias("path")).collect()  # one row per star table
+    return {r.table_name: spark.read.parquet(r.path) for r in last}
+
+
 def landed_to_star(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Ingest new landed files into the raw layer, then load the whole star."""
+    """Ingest new landed files into the raw layer, then load the whole star.
+
+    The first run starts from the stored tables and later ones from the star that the
+    run before them left, so a rerun over the same files inserts nothing.
+    """
     wh = warehouse_for(spark, tables_dir)
     ingest(table(spark, tables_dir, "landed_files"), raw_layer(spark, tables_dir, wh), wh)
-    return load_star(spark, raw_layer(spark, tables_dir, wh), stored_targets(spark, tables_dir), wh, as_of)
+    targets = _last_landed_load(spark, wh.path(LANDED_LOADS)) or stored_targets(spark, tables_dir)
+    summary = load_star(spark, raw_layer(spark, tables_dir, wh), targets, wh, as_of)
+    (spark.createDataFrame(list(wh.published.items()), "table_name string, path string").coalesce(1)
+     .withColumn("load", F.lit(wh.fresh_path("star").rsplit("/", 1)[-1])).write.mode("append").parquet(wh.path(LANDED_LOADS)))
+    return summary
 
 
 def patient_schema_evolution(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:

@@ -11,6 +11,7 @@ succeeded, so a failed job never exposes a partial result.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,14 @@ class Warehouse:
     """Versioned Parquet tables under one root, published in the catalog.
 
     Table names are ``namespace.table`` (``dim.patient``, ``fact.encounter``);
-    each namespace becomes a catalog database.
+    each namespace becomes a catalog database. Where another warehouse has taken a
+    database's name, this one's has a suffix of its own (``dim_1a2b3c4d``).
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self.published: dict[str, str] = {}  # folders of the tables published through this object
 
     # ---- locations -------------------------------------------------------
     def fresh_path(self, name: str) -> str:
@@ -65,10 +68,21 @@ class Warehouse:
         return path
 
     # ---- catalog ---------------------------------------------------------
-    def _ensure_namespace(self, namespace: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{namespace}` "
-            f"LOCATION {_sql_str(self.root + '/_catalog/' + namespace + '.db')}")
+    def database(self, namespace: str) -> str:
+        """The catalog database that holds this warehouse's ``namespace``."""
+        catalog, own = self.spark.catalog, f"{namespace}_{hashlib.md5(self.root.encode()).hexdigest()[:8]}"
+        if not catalog.databaseExists(namespace):
+            return own if catalog.databaseExists(own) else namespace
+        taken = catalog.getDatabase(namespace).locationUri or ""
+        return namespace if taken.endswith(self._database_path(namespace).split(":", 1)[-1].lstrip("/")) else own
+
+    def _database_path(self, namespace: str) -> str:
+        return f"{self.root}/_catalog/{namespace}.db"
+
+    def _ensure_database(self, namespace: str) -> str:
+        name = self.database(namespace)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_sql_str(self._database_path(namespace))}")
+        return name
 
     def publish(self, versions: dict[str, str], comments: dict[str, str] | None = None,
                 schemas: dict | None = None) -> None:
@@ -81,7 +95,7 @@ class Warehouse:
         schemas = schemas or {}
         for name, path in versions.items():
             namespace, table = name.split(".", 1)
-            self._ensure_namespace(namespace)
+            namespace = self._ensure_database(namespace)
             ident = f"`{namespace}`.`{table}`"
             new_schema = schemas.get(name) or self.spark.read.parquet(path).schema
             if self.spark.catalog.tableExists(f"{namespace}.{table}"):
@@ -94,8 +108,9 @@ class Warehouse:
             else:
                 comment = f" COMMENT {_sql_str(comments[name])}" if name in comments else ""
                 self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION {_sql_str(path)}{comment}")
+            self.published[name] = path
 
     def table(self, name: str) -> DataFrame:
         """The published version of ``name``."""
         namespace, table = name.split(".", 1)
-        return self.spark.table(f"`{namespace}`.`{table}`")
+        return self.spark.table(f"`{self.database(namespace)}`.`{table}`")

@@ -4,12 +4,14 @@ rows, and the repeatability laws of the full load."""
 from __future__ import annotations
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clinistar.jobs import star
+from clinistar.jobs.common import raw_layer, warehouse_for
 from clinistar.plans.loads import load_star
 from clinistar.plans.star import SPECS, STAR_TABLES
 from clinistar.sources.warehouse import Warehouse
@@ -136,3 +138,24 @@ def test_published_tables_carry_descriptions(spark, data_root):
     rows = {r.col_name: (r.data_type, r.comment) for r in spark.sql("DESCRIBE TABLE EXTENDED dim.patient").collect()}
     assert rows["patient_id"] == ("string", "Patient id")
     assert rows["Comment"][0].startswith("Patients")
+
+
+def test_landed_files_load_once(spark, data_root, scratch_dir):
+    """A second run over the same files appends no raw rows and inserts nothing into any table."""
+    tables = f"{scratch_dir}/tables"
+    os.symlink(f"{data_root}/sf0.001", tables)
+    first = {r.table_name: r for r in star.landed_to_star(spark, tables).collect()}
+    wh = warehouse_for(spark, tables)
+    before, raw = {t.name: spark_table(wh.table(t.name)) for t in STAR_TABLES}, raw_layer(spark, tables, wh).count()
+    second = {r.table_name: r for r in star.landed_to_star(spark, tables).collect()}
+    assert sum(r.rows_inserted for r in first.values()) > 0 == sum(r.rows_inserted for r in second.values())
+    assert {t: r.rows_total for t, r in first.items()} == {t: r.rows_total for t, r in second.items()}
+    assert raw_layer(spark, tables, wh).count() == raw
+    assert {t.name: spark_table(wh.table(t.name)) for t in STAR_TABLES} == before
+
+
+def test_warehouses_keep_their_own_tables(spark, scratch_dir):
+    a, b = (Warehouse(spark, f"{scratch_dir}/{name}") for name in "ab")
+    for wh, n in ((a, 1), (b, 2), (a, 3)):
+        wh.publish({"shared.numbers": wh.write_version(spark.range(n), "shared.numbers")})
+    assert (a.table("shared.numbers").count(), b.table("shared.numbers").count()) == (3, 2)
