@@ -66,6 +66,32 @@ def _side_stats(fact: DataFrame, side: str, date_col: str, in_range) -> DataFram
                  F.count("*").alias(f"T{side}")))
 
 
+def _surviving(members: DataFrame, facts: dict[str, DataFrame], in_range, padded: dict[str, bool]) -> tuple[DataFrame, dict]:
+    """Per patient, the counts that decide which events a date range leaves, and the rules
+    for each side's events (see the module's table); computed once and saved."""
+    # An empty side counts as one undated row, if it is ``padded``.
+    stats = members.select("patient_id").distinct()
+    for side, (_, _, date_col) in SIDES.items():
+        stats = stats.join(_side_stats(facts[side], side, date_col, in_range), "patient_id", "left")
+    for side, pad in padded.items():
+        empty = F.coalesce(F.col(f"T{side}"), F.lit(0)) == 0
+        for x, n in (("I", 0), ("N", int(pad)), ("T", int(pad))):
+            stats = stats.withColumn(f"{x}{side}", F.when(empty, F.lit(n)).otherwise(F.col(f"{x}{side}")))
+
+    # Only whether a number of joined rows is positive matters: products and sums
+    # of counts become "and" and "or" of their signs, which can't overflow.
+    I, N, T = ({s: F.col(f"{x}{s}") > 0 for s in SIDES} for x in "INT")
+    has_rows = (I["c"] & T["p"] & T["d"]) | (N["c"] & I["p"] & T["d"]) | (N["c"] & N["p"] & I["d"])
+    survive = {
+        "c": {"in": T["p"] & T["d"], "none": (I["p"] & T["d"]) | (N["p"] & I["d"]), "out": F.lit(False)},
+        "p": {"in": (I["c"] | N["c"]) & T["d"], "none": (I["c"] & T["d"]) | (N["c"] & I["d"]), "out": I["c"] & T["d"]},
+        "d": {"in": (I["c"] & T["p"]) | (N["c"] & I["p"]) | (N["c"] & N["p"]),
+              "none": (I["c"] & T["p"]) | (N["c"] & I["p"]), "out": (I["c"] & T["p"]) | (N["c"] & I["p"])},
+    }
+    stat_cols = [f"{x}{s}" for s in SIDES for x in "INT"]
+    return materialize(stats.select("patient_id", *stat_cols, has_rows.alias("has_rows"))), survive
+
+
 def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: DataFrame,
                        procedures: DataFrame, diagnostics: DataFrame, demographic_column: str,
                        start_date=None, end_date=None, condition_filter: str | None = None,
@@ -88,59 +114,24 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
     members = (patients.where(F.col("patient_id").isNotNull())
                .select("patient_id", F.col(demographic_column).cast("string").alias("demographic"))
                .distinct())
-    ids = members.select("patient_id").distinct()
-
     facts = {"c": conditions, "p": procedures, "d": diagnostics}
     if condition_filter is not None:
         facts["c"] = conditions.where(F.col("type") == F.lit(condition_filter))
 
-    # Per-patient counts for the three sides, padded for empty sides. Under a
-    # condition filter the condition side is not padded: patients without the
-    # condition have no joined rows at all.
-    stats = ids
-    for side, (_, _, date_col) in SIDES.items():
-        stats = stats.join(_side_stats(facts[side], side, date_col, in_range), "patient_id", "left")
-    for side in SIDES:
-        empty = F.coalesce(F.col(f"T{side}"), F.lit(0)) == 0
-        pad = F.lit(side != "c" or condition_filter is None)
-        stats = (stats
-                 .withColumn(f"I{side}", F.when(empty, F.lit(0)).otherwise(F.col(f"I{side}")))
-                 .withColumn(f"N{side}", F.when(empty, F.when(pad, 1).otherwise(0)).otherwise(F.col(f"N{side}")))
-                 .withColumn(f"T{side}", F.when(empty, F.when(pad, 1).otherwise(0)).otherwise(F.col(f"T{side}"))))
-    if not dated:
-        # Every row counts as in range.
-        for side in SIDES:
-            stats = stats.withColumn(f"I{side}", F.col(f"T{side}")).withColumn(f"N{side}", F.lit(0))
-
-    # Only whether a number of joined rows is positive matters: products and sums
-    # of counts become "and" and "or" of their signs, which can't overflow.
-    I, N, T = ({s: F.col(f"{x}{s}") > 0 for s in SIDES} for x in "INT")
-    has_rows = (I["c"] & T["p"] & T["d"]) | (N["c"] & I["p"] & T["d"]) | (N["c"] & N["p"] & I["d"])
-    survive = {
-        "c": {"in": T["p"] & T["d"], "none": (I["p"] & T["d"]) | (N["p"] & I["d"]), "out": F.lit(False)},
-        "p": {"in": (I["c"] | N["c"]) & T["d"], "none": (I["c"] & T["d"]) | (N["c"] & I["d"]), "out": I["c"] & T["d"]},
-        "d": {"in": (I["c"] & T["p"]) | (N["c"] & I["p"]) | (N["c"] & N["p"]),
-              "none": (I["c"] & T["p"]) | (N["c"] & I["p"]), "out": (I["c"] & T["p"]) | (N["c"] & I["p"])},
-    }
-    stat_cols = [f"{x}{s}" for s in SIDES for x in "INT"]
-    # One row per patient, read by the group test and all three sides: it is
-    # computed once and saved instead of being recomputed from the facts.
-    stats = materialize(stats.select("patient_id", *stat_cols, has_rows.alias("has_rows")))
-
-    # Patients holding a large share of the events are spread over several
-    # tasks in the two patient-keyed joins below (a bounded list of keys).
-    events_per_patient = (facts["c"].select("patient_id")
-                          .unionByName(facts["p"].select("patient_id"))
-                          .unionByName(facts["d"].select("patient_id"))
-                          .groupBy("patient_id").agg(F.count("*").alias("n")))
-    hot = hot_keys(events_per_patient, "patient_id", "n", hot_share)
-
-    # Groups present: all values (no date range) or those with a kept row.
-    if dated or condition_filter is not None:
-        active = stats.where("has_rows").select("patient_id")
-        groups = members.join(active, "patient_id", "left_semi").select("demographic").distinct()
-    else:
-        groups = patients.select(F.col(demographic_column).cast("string").alias("demographic")).distinct()
+    # Without dates every event of a member counts, so the facts are joined as they are.
+    # With them, patients holding a large share of the events are spread over tasks.
+    survive, hot = None, []
+    if dated:
+        # Patients without the condition that picks the cohort have no joined rows at all.
+        stats, survive = _surviving(members, facts, in_range, {"c": condition_filter is None, "p": True, "d": True})
+        hot = hot_keys(stats.withColumn("n", F.col("Tc") + F.col("Tp") + F.col("Td")), "patient_id", "n", hot_share)
+        members = members.join(stats.where("has_rows"), "patient_id")
+    elif condition_filter is not None:
+        members = members.join(facts["c"].select("patient_id"), "patient_id", "left_semi")
+
+    # Groups present: all values, or those with a kept row.
+    everyone = patients.select(F.col(demographic_column).cast("string").alias("demographic"))
+    groups = (members.select("demographic") if dated or condition_filter is not None else everyone).distinct()
 
     result = groups
     for side, (out, key, date_col) in SIDES.items():
@@ -148,16 +139,14 @@ def top_by_demographic(spark: SparkSession, patients: DataFrame, conditions: Dat
         klass = F.when(d.isNull(), "none").when(in_range(d), "in").otherwise("out")
         events = (facts[side]
                   .where(F.col("patient_id").isNotNull() & F.col(key).isNotNull() & F.col("type").isNotNull())
-                  .select("patient_id", "type", F.col(key).alias("event_id"), klass.alias("klass"))
-                  .distinct())
-        rule = survive[side]
-        alive = (F.when(F.col("klass") == "in", rule["in"])
-                 .when(F.col("klass") == "none", rule["none"])
-                 .otherwise(rule["out"]))
-        kept = (salted_join(events, stats, "patient_id", hot, "event_id").where(alive)
-                .select("patient_id", "type", "event_id").distinct())
-        counts = (salted_join(kept, members, "patient_id", hot, "event_id")
-                  .select("demographic", "type", "event_id").distinct()
+                  .select("patient_id", "type", F.col(key).alias("event_id"), klass.alias("klass")))
+        joined = salted_join(events, members, "patient_id", hot, "event_id")
+        if survive:
+            rule = survive[side]
+            joined = joined.where(F.when(F.col("klass") == "in", rule["in"]).when(F.col("klass") == "none", rule["none"])
+                                  .otherwise(rule["out"]))
+        # Events meet again by their own id, so adaptive execution may split any busy patient's join.
+        counts = (joined.select("demographic", "type", "event_id").distinct()
                   .groupBy("demographic", "type").agg(F.count("*").alias("n")))
         top = top_k_json(counts, "demographic", "type", "n", k, alias=out).withColumnRenamed("demographic", "_group")
         result = (result.join(top, F.col("demographic").eqNullSafe(F.col("_group")), "left")

@@ -38,3 +38,8 @@ def test_staged_entries_are_pruned_by_resource_type(spark, data_root, scratch_di
     staged = spark.read.parquet(scratch_dir + "/entries")
     plan = _plan(extract(staged, "condition", "2024-01-01", from_entries=True))
     assert "PartitionFilters: [isnotnull(resource_type" in plan and "= Condition)]" in plan
+
+
+def test_undated_demographic_report_reads_each_fact_once(spark, data_root):
+    plan = _plan(reports.demographic_top(spark, f"{data_root}/sf0.001"))
+    assert [plan.count(f"{fact}_fact.parquet") for fact in ("condition", "procedure", "diagnostic")] == [1, 1, 1]
