@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 
@@ -40,3 +41,15 @@ class PrefixHashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hashes of ``data[start:end]``, equal wherever the bytes are."""
         return (self._sums[end] - self._sums[start]) * self._down[start]
+
+
+# Longer words are hashed by a digest: patterned ones can share a polynomial hash whatever its base.
+LONG_WORD = 256
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each word ``data[start:end]``."""
+    hashes = PrefixHashes(data).of(starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[i] = np.frombuffer(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), np.uint64)[0]
+    return mix(hashes)

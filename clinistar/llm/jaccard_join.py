@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clinistar.llm.components import connected_components
-from clinistar.llm.hashing import PrefixHashes, mix
+from clinistar.llm.hashing import mix, word_hashes
 from clinistar.llm.texts import steps
 from clinistar.session import materialize
 
@@ -49,7 +49,7 @@ def word_ngrams(text: str, n: int) -> np.ndarray:
     edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
     if not len(edges):
         return np.zeros(0, np.uint64)
-    words = mix(PrefixHashes(data).of(edges[::2], edges[1::2]))
+    words = word_hashes(data, edges[::2], edges[1::2])
     grams = np.zeros(max(1, len(words) - n + 1), np.uint64)
     for i in range(min(n, len(words))):
         grams = mix(grams + words[i:i + len(grams)])
