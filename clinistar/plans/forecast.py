@@ -62,19 +62,20 @@ def forecast_volumes(encounters: DataFrame, horizon: int = 12, end: str | None =
     hist = (grid.join(counted, [F.col(f"g.{key}").eqNullSafe(F.col(f"v.{key}")), F.col("g.t") == F.col("v.t")], "left")
             .select(F.col(f"g.{key}").alias(key), F.col("g.t").alias("t"),
                     F.coalesce(F.col("v.n"), F.lit(0.0)).alias("n")))
-    fit = (hist.groupBy(key).agg(F.regr_slope("n", "t").alias("slope"),
-                                 F.regr_intercept("n", "t").alias("intercept"),
-                                 F.avg("n").alias("mean"))).alias("f")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
-    h = hist.alias("h")
+    # Least squares from sums of whole numbers: these are exact, so the order of rows changes no digit.
+    x = (F.col("t") - first).cast("double")
+    spread = F.count("*") * F.sum(x * x) - F.sum(x) * F.sum(x)
+    slope = F.try_divide(F.count("*") * F.sum(x * F.col("n")) - F.sum(x) * F.sum("n"), spread)
+    fit = hist.groupBy(key).agg(F.coalesce(slope, F.lit(0.0)).alias("slope"), F.avg("t").alias("middle"),
+                                F.avg("n").alias("mean")).alias("f")
+    trend = F.col("mean") + F.col("slope") * (F.col("t") - F.col("middle"))
+    h = (hist.groupBy(key, F.pmod(F.col("t"), F.lit(12)).alias("moy"))
+         .agg(F.avg("t").alias("t"), F.avg("n").alias("n"))).alias("h")
     seasonal = (h.join(fit, F.col(f"h.{key}").eqNullSafe(F.col(f"f.{key}")))
-                .select(F.col(f"h.{key}").alias(key), F.col("h.t").alias("t"),
-                        (F.col("h.n") - trend).alias("r"))
-                .groupBy(key, F.pmod(F.col("t"), F.lit(12)).alias("moy"))
-                .agg(F.avg("r").alias("seasonal"))).alias("s")
+                .select(F.col(f"h.{key}").alias(key), "moy", (F.col("h.n") - trend).alias("seasonal"))).alias("s")
     future = types.select(key, F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t")).alias("u")
     ahead = (future.join(fit, F.col(f"u.{key}").eqNullSafe(F.col(f"f.{key}")))
-             .select(F.col(f"u.{key}").alias(key), F.col("u.t").alias("t"), "slope", "intercept", "mean")
+             .select(F.col(f"u.{key}").alias(key), F.col("u.t").alias("t"), "slope", "middle", "mean")
              .withColumn("moy", F.pmod(F.col("t"), F.lit(12)))
              .withColumn("trend", trend)).alias("a")
     out = ahead.join(seasonal, [F.col(f"a.{key}").eqNullSafe(F.col(f"s.{key}")),
