@@ -19,7 +19,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,8 +30,6 @@ from clinistar.session import materialize
 
 # N-grams of the sets that one comparison task holds, about.
 TASK_GRAMS = 1_000_000
-# N-grams that one task looks through for those of a single set, about.
-RANGE_GRAMS = 4_000_000
 # The low bits of a key hold its size group.
 GROUP_BITS = 9
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -129,61 +126,35 @@ def _sign(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
-def _runs(*keys: np.ndarray) -> np.ndarray:
-    """Where runs of equal rows start, and the end of the last."""
-    changes = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(keys[0])]])
+def sampled_grams(texts: list[str], n: int, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' different n-grams with hashes under ``below``, and the set that has each; 0 if several have."""
+    sets = {_set_key(s): s[:np.searchsorted(s, np.uint64(below))] for s in (word_ngrams(t, n) for t in texts) if len(s)}
+    if not sets:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    owner = np.repeat(np.array([*sets], np.int64), [len(s) for s in sets.values()])
+    grams, first, count = np.unique(np.concatenate([*sets.values()]), return_index=True, return_counts=True)
+    return grams, np.where(count > 1, 0, owner[first])
 
 
-def grams_by_range(texts: list[str], n: int, ranges: int) -> pa.RecordBatch:
-    """The texts' n-grams by range of hashes: sets, how many n-grams each has there, and their low bits.
+def _linkable(docs: DataFrame, copies: DataFrame, n: int, percent: int) -> DataFrame:
+    """The sets of ``copies`` that share enough n-grams with others to be linked with one.
 
-    An n-gram that several of the sets have is given once, under set 0.
+    A linked set has at most ``100 - percent`` of a hundred n-grams alone. A fixed
+    part of all hashes, 2.5 times as large as that share, is enough to find most sets
+    that have more, and whatever lies outside it can only add to their number.
     """
-    sets = {_set_key(s): s for s in (word_ngrams(t, n) for t in texts) if len(s)}
-    keys = np.array([*sets, 0], np.int64)
-    grams = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
-    order = np.argsort(grams)
-    edges = _runs(grams[order]) if len(grams) else np.zeros(1, np.int64)
-    grams, owner = grams[order][edges[:-1]], np.where(np.diff(edges) > 1, len(sets), owner[order][edges[:-1]])
-    place = (grams // np.uint64((1 << 64) // ranges + 1)).astype(np.int64)
-    order = np.lexsort([owner, place])
-    grams, owner, place = grams[order], owner[order], place[order]
-    runs = _runs(place, owner) if len(grams) else np.zeros(1, np.int64)
-    rows = _runs(place[runs[:-1]]) if len(grams) else np.zeros(1, np.int64)
-    lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(place[runs[rows[:-1]]]), lists(rows, keys[owner[runs[:-1]]]),
-         lists(rows, np.diff(runs).astype(np.int32)),
-         lists(runs[rows], (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))],
-        names=["range", "sets", "sizes", "grams"])
-
-
-def _count_own(table: pa.Table) -> pa.Table:
-    """How many n-grams of a range each set has alone. Hashes that collide count as shared, which loses no link."""
-    sets, sizes, grams = (pc.list_flatten(table[c]).to_numpy() for c in ("sets", "sizes", "grams"))
-    order = np.argsort(grams)
-    owner, starts = np.repeat(sets, sizes)[order], _runs(grams[order])[:-1]
-    least, most = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
-    found, count = np.unique(least[(least == most) & (least != 0)], return_counts=True)
-    return pa.table({"set_a": found, "own": count})
-
-
-def _linkable(docs: DataFrame, copies: DataFrame, n: int, percent: int) -> DataFrame:
-    """The sets of ``copies`` that share enough n-grams with others to be linked with one."""
-    total = copies.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
-    ranges = total // RANGE_GRAMS + 2  # a range has fewer than 2**64 hashes
+    below = min((1 << 64) - 1, (1 << 64) * 5 * (100 - percent) // 200)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                yield grams_by_range([t or "" for t in part.column("text").to_pylist()], n, ranges)
+                grams, owner = sampled_grams([t or "" for t in part.column("text").to_pylist()], n, below)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(owner)], names=["gram", "set_a"])
 
-    own = (docs.select("text")
-           .mapInArrow(run, "range long, sets array<long>, sizes array<int>, grams array<int>")
-           .groupBy("range").applyInArrow(_count_own, "set_a long, own long")
-           .groupBy("set_a").agg(F.sum("own").alias("own")))
+    # Each batch gives an n-gram once, so there is nothing left to combine before the shuffle.
+    own = (docs.select("text").mapInArrow(run, "gram long, set_a long").repartition("gram")
+           .groupBy("gram").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("most"))
+           .where("set_a = most and set_a != 0").groupBy("set_a").agg(F.count("*").alias("own")))
     return (copies.where("n_shingles > 0").join(own, "set_a", "left")
             .where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
             .select(F.col("first").alias("doc_id"), "n_shingles"))
