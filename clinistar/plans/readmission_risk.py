@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -88,5 +88,6 @@ def readmission_risk(encounters: DataFrame, start: str, end: str) -> DataFrame:
             .agg(F.min_by("features", F.struct("at", "features")).alias("features"), (F.max("returned") > 0).alias("returned")))
     if isinstance(model, float):
         return each.select("encounter_id", F.lit(model).alias("risk"), "returned")
-    scored = model.transform(each.withColumn("features", array_to_vector("features")))
-    return scored.select("encounter_id", vector_to_array("probability")[1].alias("risk"), "returned")
+    # From its coefficients: the model itself holds the session, which can't always be sent to tasks.
+    log_odds = sum((F.col("features")[i] * c for i, c in enumerate(model.coefficients.tolist())), F.lit(model.intercept))
+    return each.select("encounter_id", (1 / (1 + F.exp(-log_odds))).alias("risk"), "returned")

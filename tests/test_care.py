@@ -6,6 +6,8 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from clinistar.jobs import care
 from clinistar.plans.episodes import care_episodes, peak_occupancy
@@ -88,6 +90,12 @@ def test_risk_without_anything_to_learn_from(spark):
     assert readmission_risk(spark.createDataFrame([], SCHEMA), "2023-01-01", "2024-01-01").count() == 0
 
 
+def test_risk_in_a_session_that_has_observed_a_table(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    rows = readmission_risk(spark.createDataFrame(_encounters(random.Random(5), 300, 15), SCHEMA), "2022-09-01", "2023-06-01").collect()
+    assert len({r.risk for r in rows}) > 3
+
+
 def test_risk_predicts_returns_of_the_latest_year(spark, data_root):
     """The mean squared error stays well below that of always giving the share of returns."""
     rows = care.readmission_risk(spark, f"{data_root}/sf0.1").collect()
