@@ -89,6 +89,19 @@ def test_packing_fills_sequences_without_gaps(docs, texts, empty):
     assert packing.pack_documents(empty, WORDS).count() == 0
 
 
+def test_word_ids_match_the_library_and_few_are_kept(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 100)
+    rng, library, ids = random.Random(3), Tokenizer.from_file(WORDS), packing.WordIds(WORDS)
+    odd = "\u0301\u0323\u03a3\u0130\u00a0\x85\x1c '\n"  # marks that compose, a sigma, odd spaces
+    for _ in range(3):
+        texts = ["".join(rng.choice(odd + "dDsS") if rng.random() < 0.5 else chr(rng.randrange(1, 0x560)) for _ in range(400))
+                 for _ in range(50)]
+        want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert ids.of(texts) == want
+    ids.of(["one two"])
+    assert len(ids._ids) == 2
+
+
 def test_repeated_lines_go_where_a_run_stood_earlier(docs, texts, empty):
     seen, want = set(), {}
     for i, text in texts.items():
