@@ -233,6 +233,14 @@ def test_repeated_rows_and_new_languages_are_scored(spark):
     assert len(got) == len(rows) and [r.doc_id for r in got if not r.kept] == [71]
 
 
+def test_word_model_is_fitted_on_all_trusted_text(spark):
+    # Made-up texts of 1 MB with words of their own, each with a copy that isn't trusted.
+    texts = [f"left{i} right{i} " * 70_000 for i in range(6)]
+    frame = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts * 2)], SCHEMA)
+    got = perplexity.score_documents(frame, frame.where("doc_id < 6")).collect()
+    assert len(got) == 12 and all(r.kept and (r.doc_id < 6 or r.perplexity < 1.1) for r in got)
+
+
 def _trigrams(text: str) -> list[tuple[str, ...]]:
     w = ["", "", *text.split(), ""]
     return list(zip(w, w[1:], w[2:]))
