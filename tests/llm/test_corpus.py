@@ -206,6 +206,24 @@ def test_quality_statistics_and_verdicts(spark, docs, texts, empty):
     assert quality_rules.keep_good(empty).columns == empty.columns
 
 
+def test_windows_of_a_common_anchor_are_sorted_in_parts(monkeypatch):
+    # Made-up stretches of 69 windows around one anchor; many share their first or second half.
+    rng = random.Random(4)
+    halves = [rng.randbytes(68) for _ in range(40)]
+    texts = [rng.choice(halves) + b"#" * 32 + rng.choice(halves) for _ in range(4_000)]
+    sizes, sort = [], suffix_dedup.Suffixes.sort
+    monkeypatch.setattr(suffix_dedup.Suffixes, "sort", lambda self, x, groups: sizes.append(len(x)) or sort(self, x, groups))
+    same = lambda n: np.full(len(texts), n)
+    found = suffix_dedup.repeated_windows(texts, np.arange(len(texts)), same(0), same(69), same(68), same(7))
+    seen, expected = set(), set()
+    for i, text in enumerate(texts):
+        own = {text[k:k + 100]: k for k in range(69)}
+        expected |= {(i, k) for window, k in own.items() if window in seen}
+        seen |= own.keys()
+    assert set(zip(*(x.tolist() for x in found))) == expected
+    assert sum(sizes) == 69 * len(texts) and max(sizes) < 150_000
+
+
 def test_perplexity_tells_junk_from_text(spark, docs, empty):
     rng = random.Random(1)
     text = lambda: " ".join(rng.choice(["river", "stone", "the", "of", "meadow,"]) for _ in range(200))
