@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,8 +15,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from clinistar.llm import (
-    jaccard_join, line_dedup, packing, perplexity, perspectives, quality_rules, suffix_dedup, token_counts, token_ids,
-    vector_search,
+    hashing, jaccard_join, line_dedup, packing, perplexity, perspectives, quality_rules, suffix_dedup, token_counts,
+    token_ids, vector_search,
 )
 from clinistar.llm.components import connected_components
 
@@ -206,6 +207,22 @@ def test_quality_statistics_and_verdicts(spark, docs, texts, empty):
     assert quality_rules.keep_good(empty).columns == empty.columns
 
 
+def test_hashing_parts_of_long_texts_leaves_little_in_memory():
+    data = np.frombuffer(random.Random(6).randbytes(1_500_000) * 2, np.uint8)
+    hashing._powers.cache_clear()
+    start = np.arange(0, 1_400_000, 997)
+    tracemalloc.start()
+    try:
+        hashes = hashing.PrefixHashes(data)
+        first, again, longer = (hashes.of(start + at, start + at + n) for at, n in ((0, 9_000), (1_500_000, 9_000), (0, 9_001)))
+        del hashes
+        left = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert (first == again).all() and len({*first.tolist(), *longer.tolist()}) == 2 * len(start)
+    assert left < 1_000_000  # a worker keeps this for as long as it lives
+
+
 def test_windows_of_a_common_anchor_are_sorted_in_parts(monkeypatch):
     # Made-up stretches of 69 windows around one anchor; many share their first or second half.
     rng = random.Random(4)
