@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from clinistar.llm.phrase_index import find_near_passages, find_passages
+from clinistar.llm.phrase_index import find_near_passages, find_passages, number_words
 
 DOCS, ITEMS = "doc_id long, text string, start int, phrase string", "item_id long, text string, words int"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -59,6 +60,16 @@ def test_passages_match_a_plain_search(spark):
     assert sum(r.n_hit > 0 for r in got) > 20
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_words_of_many_texts_are_numbered_at_once(kind):
+    texts = [None, "", *_made_up()[0], "end", "next", " -- ", "\x7f\x00a\u00a0b", None]
+    for some in (pa.array(texts, kind), pa.array(texts, kind).slice(3, 20), pa.array([None, " "], kind), pa.array([], kind)):
+        words, before = number_words(some)
+        want = [_words(t) for t in some.to_pylist()]
+        assert [w.decode() for w in words.to_pylist()] == sum(want, [])
+        assert before.tolist() == [sum(map(len, want[:i])) for i in range(len(want) + 1)]
+
+
 def test_changed_passages_are_near(spark):
     passage = [f"w{i}" for i in range(10)]
     changed = passage[:5] + ["new"] + passage[5:]
